@@ -1,6 +1,8 @@
 """Column expressions shared by the jobs: money, whole numbers, dates and text."""
 
 from vitrine.functions.columns import (
+    MONEY,
+    MONEY_SUM,
     blank_if_null,
     month_index,
     month_text,
@@ -14,6 +16,8 @@ from vitrine.functions.columns import (
 )
 
 __all__ = [
+    "MONEY",
+    "MONEY_SUM",
     "blank_if_null",
     "month_index",
     "month_text",

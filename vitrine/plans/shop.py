@@ -11,8 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.operators import baskets
 from vitrine.operators import carts as ops
+from vitrine.operators import export
 from vitrine.operators.cleaning import clean_shop_table
+from vitrine.session import job_dir
+from vitrine.sources.catalog import write_text
 from vitrine.sources.tables import read_table
 
 
@@ -144,6 +148,69 @@ def hourly_abandonment_profile(spark: SparkSession, base: str) -> DataFrame:
     return ops.hourly_profile(cleaned(spark, base, "carts"))
 
 
+# ------------------------------------------------ baskets and exports
+
+
+def abandoned_product_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Carts holding each pair of distinct products."""
+    return baskets.product_pairs(cleaned(spark, base, "cart_entries"))
+
+
+def product_pair_lift(spark: SparkSession, base: str) -> DataFrame:
+    """Support, confidence and lift of product pairs seen in at least two carts."""
+    return baskets.pair_lift(cleaned(spark, base, "cart_entries"), min_carts=2)
+
+
+def co_abandoned_top5(spark: SparkSession, base: str) -> DataFrame:
+    """For each product, the five partners found in the most shared carts."""
+    return baskets.co_abandoned_top(cleaned(spark, base, "cart_entries"), k=5)
+
+
+def cart_rollup(spark: SparkSession, base: str) -> DataFrame:
+    """One row per cart with its line count, total quantity and lines."""
+    return export.cart_rollup(cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries"))
+
+
+def cart_export_text_order(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 export records with the largest line-detail text."""
+    return export.cart_export(
+        cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries"), n=50, order="text"
+    )
+
+
+def export_abandoned_carts(spark: SparkSession, base: str, path: str, n: int = 50) -> DataFrame:
+    """Write the text export of the ``n`` carts of highest total to ``path``.
+
+    The file holds, per cart in rank order, its header line and one line per
+    cart line; an earlier export at ``path`` is replaced.  Returns the
+    records written.
+    """
+    records = export.cart_export(
+        cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries"), n=n, order="total"
+    )
+    write_text(export.export_text(records), path)
+    return records
+
+
+def abandoned_cart_export(spark: SparkSession, base: str) -> DataFrame:
+    """Export the 50 carts of highest total to the shared export folder."""
+    return export_abandoned_carts(spark, base, job_dir(spark, "abandoned_cart_export", base) + "/carts.txt")
+
+
+def enriched_top_entries(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 lines of highest value with user, payment, site and postal data."""
+    return export.enriched_top_entries(
+        cleaned(spark, base, "carts"),
+        cleaned(spark, base, "cart_entries"),
+        cleaned(spark, base, "shop_users"),
+        cleaned(spark, base, "payment_modes"),
+        cleaned(spark, base, "payment_infos"),
+        cleaned(spark, base, "addresses"),
+        cleaned(spark, base, "sites"),
+        n=50,
+    )
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB SQL over the raw tables registered as views under their own names.
 
@@ -298,3 +365,81 @@ SELECT isodow(createdTS)::INTEGER AS weekday, hour(createdTS)::INTEGER AS hour,
        count(*) / sum(count(*)) OVER () AS share
 FROM c GROUP BY 1, 2
 """
+
+_BASKETS = f"""WITH e AS ({CLEAN_CART_ENTRIES_SQL}),
+b AS (SELECT DISTINCT p_order AS cart, trunc(p_product)::BIGINT AS product FROM e
+      WHERE p_order IS NOT NULL AND p_product IS NOT NULL),
+p AS (SELECT x.product AS product1, y.product AS product2, count(*) AS n_carts
+      FROM b x JOIN b y ON x.cart = y.cart AND x.product < y.product GROUP BY 1, 2)"""
+
+ABANDONED_PRODUCT_PAIRS_SQL = f"""{_BASKETS}
+SELECT product1, product2, n_carts FROM p ORDER BY n_carts DESC, product1, product2
+"""
+
+PRODUCT_PAIR_LIFT_SQL = f"""{_BASKETS},
+s AS (SELECT product, count(*) AS n FROM b GROUP BY 1),
+t AS (SELECT count(DISTINCT cart) AS nb FROM b)
+SELECT p.product1, p.product2, p.n_carts, p.n_carts / t.nb AS support,
+       p.n_carts / s1.n AS confidence_12, p.n_carts / s2.n AS confidence_21,
+       p.n_carts * t.nb / (s1.n * s2.n) AS lift
+FROM p JOIN s s1 ON s1.product = p.product1 JOIN s s2 ON s2.product = p.product2, t
+WHERE p.n_carts >= 2
+"""
+
+CO_ABANDONED_TOP5_SQL = f"""{_BASKETS},
+both_ways AS (SELECT product1 AS product_id, product2 AS partner_id, n_carts FROM p
+              UNION ALL SELECT product2, product1, n_carts FROM p)
+SELECT product_id, rank::INTEGER AS rank, partner_id, n_carts FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY n_carts DESC, partner_id) AS rank
+  FROM both_ways) WHERE rank <= 5
+"""
+
+_LINES = f"""WITH c AS ({CLEAN_CARTS_SQL}), e AS ({CLEAN_CART_ENTRIES_SQL}),
+l AS (SELECT p_order, sum(trunc(p_quantity)::BIGINT)::BIGINT AS total_quantity, count(*) AS count_entries,
+             list({{'product_id': trunc(p_product)::BIGINT, 'quantity': trunc(p_quantity)::BIGINT,
+                   'total': p_totalprice::DECIMAL(20,4)}} ORDER BY PK) AS entries,
+             string_agg(concat_ws('|', coalesce(trunc(p_product)::BIGINT::VARCHAR, ''),
+                                       coalesce(trunc(p_quantity)::BIGINT::VARCHAR, ''),
+                                       coalesce(p_totalprice::DECIMAL(20,4)::VARCHAR, '')),
+                        chr(10) ORDER BY PK) AS details
+      FROM e WHERE p_order IS NOT NULL GROUP BY 1),
+r AS (SELECT c.PK, c.p_totalprice,
+             concat_ws('|', c.PK::VARCHAR, strftime(c.createdTS, '%Y-%m-%d %H:%M:%S'),
+                       coalesce(c.p_totalprice::DECIMAL(20,4)::VARCHAR, ''), coalesce(c.p_guid, ''),
+                       coalesce(trunc(c.p_paymentmode)::BIGINT::VARCHAR, ''), coalesce(c.p_statusinfo, ''),
+                       coalesce(c.p_name, ''), coalesce(c.p_code, ''),
+                       coalesce(l.total_quantity::VARCHAR, ''), coalesce(l.count_entries::VARCHAR, '')) AS line1,
+             coalesce(l.details, '') AS products_details
+      FROM c LEFT JOIN l ON l.p_order = c.PK)"""
+
+CART_ROLLUP_SQL = f"""{_LINES}
+SELECT c.PK AS cart_id, l.total_quantity, l.count_entries, l.entries FROM c LEFT JOIN l ON l.p_order = c.PK
+"""
+
+ABANDONED_CART_EXPORT_SQL = f"""{_LINES}
+SELECT rank::INTEGER AS rank, line1, products_details FROM (
+  SELECT *, row_number() OVER (ORDER BY p_totalprice DESC NULLS LAST, PK) AS rank FROM r)
+WHERE rank <= 50
+"""
+
+CART_EXPORT_TEXT_ORDER_SQL = f"""{_LINES}
+SELECT rank::INTEGER AS rank, line1, products_details FROM (
+  SELECT *, row_number() OVER (ORDER BY products_details COLLATE "C" DESC, PK) AS rank FROM r)
+WHERE rank <= 50
+"""
+
+ENRICHED_TOP_ENTRIES_SQL = f"""
+WITH c AS ({CLEAN_CARTS_SQL}), e AS ({CLEAN_CART_ENTRIES_SQL}), u AS ({CLEAN_SHOP_USERS_SQL}),
+m AS ({CLEAN_PAYMENT_MODES_SQL}), i AS ({CLEAN_PAYMENT_INFOS_SQL}), a AS ({CLEAN_ADDRESSES_SQL}),
+s AS ({CLEAN_SITES_SQL}),
+t AS (SELECT c.*, e.PK AS entry_id, e.p_totalprice AS line_value, e.p_quantity,
+             row_number() OVER (ORDER BY e.p_totalprice DESC NULLS LAST, c.PK, e.PK NULLS FIRST) AS rank
+      FROM c LEFT JOIN e ON e.p_order = c.PK QUALIFY rank <= 50)
+SELECT t.rank::INTEGER AS rank, t.PK AS cart_id, t.createdTS AS created_ts, t.entry_id,
+       t.line_value::DECIMAL(20,4) AS entry_total, u.p_uid AS user_uid, m.p_code AS payment_code,
+       i.p_installments AS installments, s.p_name AS site_name, a.p_postalcode AS postal_code,
+       trunc(t.p_quantity)::BIGINT AS quantity
+FROM t LEFT JOIN u ON u.PK = t.p_user LEFT JOIN m ON m.PK = trunc(t.p_paymentmode)::BIGINT
+LEFT JOIN i ON i.PK = t.p_paymentinfo LEFT JOIN a ON a.PK = t.p_deliveryaddress
+LEFT JOIN s ON s.ITEMPK = t.p_site
+"""
