@@ -9,6 +9,7 @@ rows a finished run stored.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,3 +97,37 @@ def write_text(lines: DataFrame, path: str) -> None:
     single partition so the file keeps their order.
     """
     lines.coalesce(1).write.mode("overwrite").options(**ATOMIC_COMMIT).text(path)
+
+
+def read_if_present(
+    spark: SparkSession, path: str, format: str = "parquet", schema=None
+) -> DataFrame | None:
+    """The dataset at ``path``, or ``None`` when nothing has been stored there yet."""
+    reader = spark.read.format(format)
+    if schema is not None:
+        reader = reader.schema(schema)
+    try:
+        return reader.load(path).select("*")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
+def append_new_keys_at(
+    spark: SparkSession, batch: DataFrame, path: str, key: str, format: str = "parquet"
+) -> DataFrame:
+    """Append to the dataset at ``path`` the batch rows whose ``key`` is not stored yet.
+
+    The same rules as ``append_new_keys``: NULL keys are skipped, a key
+    repeated in the batch is added once and stored rows are never changed.
+    A run that stopped part-way is completed by running it again: keys it
+    already stored are skipped, the rest are added.  Returns the stored rows.
+    """
+    fresh = batch.where(F.col(key).isNotNull()).dropDuplicates([key])
+    stored = read_if_present(spark, path, format, batch.schema)
+    if stored is not None:
+        known = stored.select(F.col(key).alias("_stored"))
+        fresh = fresh.join(known, F.col(key) == F.col("_stored"), "left_anti")
+    fresh.select(*batch.columns).write.mode("append").format(format).options(**ATOMIC_COMMIT).save(path)
+    return spark.read.format(format).schema(batch.schema).load(path)
