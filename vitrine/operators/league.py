@@ -20,7 +20,8 @@ def distinct_matches(games: DataFrame) -> DataFrame:
     return games.dropDuplicates(["Jogo_id"])
 
 
-def _points(gf: Column, ga: Column, win: int, draw: int, loss: int) -> Column:
+def side_points(gf: Column, ga: Column, win: int = WIN, draw: int = DRAW, loss: int = LOSS) -> Column:
+    """Points of the side scoring ``gf`` against ``ga``; ``loss`` when a score is missing."""
     return (
         F.when(gf.isNull() | ga.isNull(), F.lit(loss))
         .when(gf > ga, F.lit(win))
@@ -38,8 +39,8 @@ def match_points(games: DataFrame, win: int = WIN, draw: int = DRAW, loss: int =
         "Time_visitante",
         "Gols_mandante",
         "Gols_Visitante",
-        _points(home, away, win, draw, loss).alias("home_points"),
-        _points(away, home, win, draw, loss).alias("away_points"),
+        side_points(home, away, win, draw, loss).alias("home_points"),
+        side_points(away, home, win, draw, loss).alias("away_points"),
     )
 
 
@@ -64,8 +65,8 @@ def _scored(games: DataFrame) -> DataFrame:
     home, away = F.col("Gols_mandante"), F.col("Gols_Visitante")
     return distinct_matches(games).withColumns(
         {
-            "home_points": _points(home, away, WIN, DRAW, LOSS),
-            "away_points": _points(away, home, WIN, DRAW, LOSS),
+            "home_points": side_points(home, away, WIN, DRAW, LOSS),
+            "away_points": side_points(away, home, WIN, DRAW, LOSS),
         }
     )
 
