@@ -75,7 +75,8 @@ def clean(df: DataFrame, rule: CleaningRule) -> DataFrame:
     """Drop rows missing the key or a required column, then keep the newest row per key."""
     kept = drop_incomplete(df, (rule.key, *rule.required))
     if rule.key == "ITEMPK":
-        return latest_per_key(kept, rule.key, prefer=[F.col("LANGPK").asc(), F.col("p_name").asc()])
+        by_language = [F.col("LANGPK").asc_nulls_last(), F.col("p_name").asc_nulls_last()]
+        return latest_per_key(kept, rule.key, prefer=by_language)
     return latest_per_key(kept, rule.key, rule.newest_first)
 
 

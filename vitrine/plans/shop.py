@@ -17,7 +17,7 @@ from vitrine.operators import export
 from vitrine.operators.cleaning import clean_shop_table
 from vitrine.session import job_dir
 from vitrine.sources.catalog import write_text
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import SCHEMAS, read_table
 
 
 def cleaned(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -215,11 +215,19 @@ def enriched_top_entries(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB SQL over the raw tables registered as views under their own names.
 
 
-def _latest(table: str, required: str = "AND createdTS IS NOT NULL AND modifiedTS IS NOT NULL",
-            order: str = "modifiedTS DESC") -> str:
+def _columns(table: str) -> list[str]:
+    return [part.strip().split(" ")[0] for part in SCHEMAS[table].split(",")]
+
+
+def _latest(table: str, key: str = "PK", required: tuple[str, ...] = ("createdTS", "modifiedTS"),
+            newest: str = "modifiedTS") -> str:
+    # newest version first; the remaining columns break ties, as in the Spark job
+    rest = [c for c in _columns(table) if c not in (key, newest)]
+    order = ", ".join([f"{newest} DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in rest])
+    where = " AND ".join(f"{c} IS NOT NULL" for c in (key, *required))
     return (
-        f"SELECT * FROM {table} WHERE PK IS NOT NULL {required} "
-        f"QUALIFY row_number() OVER (PARTITION BY PK ORDER BY {order}) = 1"
+        f"SELECT * FROM {table} WHERE {where} "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
     )
 
 
@@ -229,10 +237,10 @@ CLEAN_ADDRESSES_SQL = _latest("addresses")
 CLEAN_SHOP_USERS_SQL = _latest("shop_users")
 CLEAN_PAYMENT_MODES_SQL = _latest("payment_modes")
 CLEAN_STATE_REGIONS_SQL = _latest("state_regions")
-CLEAN_PAYMENT_INFOS_SQL = _latest("payment_infos", "", "createdTS DESC NULLS LAST")
+CLEAN_PAYMENT_INFOS_SQL = _latest("payment_infos", required=(), newest="createdTS")
 CLEAN_SITES_SQL = (
     "SELECT * FROM sites WHERE ITEMPK IS NOT NULL "
-    "QUALIFY row_number() OVER (PARTITION BY ITEMPK ORDER BY LANGPK, p_name) = 1"
+    "QUALIFY row_number() OVER (PARTITION BY ITEMPK ORDER BY LANGPK NULLS LAST, p_name NULLS LAST) = 1"
 )
 
 CART_ENTRY_JOIN_SQL = f"""
