@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.session import checkpoint
+from vitrine.session import checkpoint, materialize
 
 
 class HierarchyTooDeep(RuntimeError):
@@ -40,12 +40,19 @@ def closure(employees: DataFrame, max_depth: int = 100) -> DataFrame:
     A manager id absent from the table is listed (it ends the walk).  Raises
     ``HierarchyTooDeep`` when a walk is longer than ``max_depth`` steps
     instead of returning partial rows.
+
+    Round ``k`` joins each employee's ancestor exactly ``step = 2**k`` up
+    with the pairs already known for that ancestor, which yields the
+    distances ``step + 1 .. 2 * step``; pairs already known are repeats of a
+    cycle and are dropped.  The next jump pointer is the new pair at depth
+    exactly ``2 * step``: when that node is a repeat the walk has nothing
+    new left, so no pointer is needed.
     """
     edges = staff(employees).where(F.col("lider_id").isNotNull()).select(
         F.col("id").alias("employee_id"), F.col("lider_id").alias("ancestor_id")
     )
     parts = [checkpoint(edges.withColumn("depth", F.lit(1)))]
-    jump = checkpoint(edges.select("employee_id", F.col("ancestor_id").alias("via")))
+    jump = parts[0].select("employee_id", F.col("ancestor_id").alias("via"))
     step = 1
     while True:
         known = reduce(DataFrame.unionByName, parts)
@@ -57,16 +64,17 @@ def closure(employees: DataFrame, max_depth: int = 100) -> DataFrame:
             .select("employee_id", "ancestor_id", (F.col("_d") + F.lit(step)).cast("int").alias("depth"))
             .join(known.select("employee_id", "ancestor_id"), ["employee_id", "ancestor_id"], "left_anti")
         )
-        fresh = checkpoint(fresh)
-        deepest = fresh.agg(F.max("depth")).first()[0]
+        fresh, seen = materialize(fresh, F.max("depth").alias("deepest"))
+        deepest = seen["deepest"]
         if deepest is None:
             return known
         if deepest > max_depth:
             raise HierarchyTooDeep(f"a reporting chain is deeper than {max_depth} levels")
         parts.append(fresh)
-        onward = jump.select(F.col("employee_id").alias("via"), F.col("via").alias("_next"))
-        jump = checkpoint(jump.join(onward, "via").select("employee_id", F.col("_next").alias("via")))
         step *= 2
+        jump = fresh.where(F.col("depth") == step).select(
+            "employee_id", F.col("ancestor_id").alias("via")
+        )
 
 
 def _salaries(s: DataFrame, key: str, alias: str) -> DataFrame:

@@ -13,7 +13,7 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,11 +50,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/vitrine/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df):
-    """Materialise ``df`` reliably and cut its lineage.
+def checkpoint(df, *metrics):
+    """See ``materialize``; returns only the materialised frame."""
+    return materialize(df, *metrics)[0]
 
-    Uses the shared checkpoint folder, so the data survives the loss of the
-    executors that computed it (unlike a local checkpoint).
+
+def materialize(df, *metrics):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The rows are written once as Parquet and read back, so they survive the
+    loss of the executors that computed them (unlike a local checkpoint),
+    the plan is computed a single time, and later joins see the real size
+    of the data when choosing their strategy.
+
+    ``metrics`` (aggregate columns) are computed while writing, through
+    ``DataFrame.observe``, and returned as a dict beside the new frame.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/vitrine/materialized/{uuid.uuid4().hex}"
+    observation = Observation() if metrics else None
+    written = df.observe(observation, *metrics) if metrics else df
+    written.write.parquet(path)
+    found = observation.get if observation is not None else {}
+    return spark.read.schema(df.schema).parquet(path), found
