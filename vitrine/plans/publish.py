@@ -10,6 +10,7 @@ Results are returned as read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -45,6 +46,18 @@ from vitrine.sources.tables import SCHEMAS, SHOP_TABLES, read_table
 # ------------------------------------------------------------------ shop
 
 
+def run_concurrently(action, items) -> None:
+    """Run ``action`` on every item from its own driver thread.
+
+    Independent writes then run as concurrent Spark jobs and share the
+    cluster, instead of queueing behind each other; the first failure is
+    raised once all have finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        for future in [pool.submit(action, item) for item in items]:
+            future.result()
+
+
 def load_shop_silver(
     spark: SparkSession,
     base: str,
@@ -61,12 +74,17 @@ def load_shop_silver(
     """
     at = at or datetime.now()
     ensure_namespace(spark, namespace, location)
+
+    def publish_one(name: str) -> None:
+        raw = read_table(spark, base, name)
+        save_table(stamp(clean(raw, SHOP_RULES[name]), at), f"{namespace}.{name}", True, format)
+
+    run_concurrently(publish_one, SHOP_TABLES)
     stats = []
     for name in SHOP_TABLES:
         rule = SHOP_RULES[name]
         raw = read_table(spark, base, name)
         target = f"{namespace}.{name}"
-        save_table(stamp(clean(raw, rule), at), target, replace=True, format=format)
         incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (rule.key, *rule.required)])
         read = raw.agg(
             F.count(F.lit(1)).alias("rows_read"), F.count(F.when(incomplete, 1)).alias("rows_dropped_null")
@@ -121,9 +139,9 @@ def publish_gold_reports(
         "daily_abandonment_report": carts.daily_report(joined),
     }
     ensure_namespace(spark, gold, location)
+    run_concurrently(lambda name: save_table(outputs[name], f"{gold}.{name}", True, format), list(outputs))
     sizes = []
-    for name, df in outputs.items():
-        save_table(df, f"{gold}.{name}", replace=True, format=format)
+    for name in outputs:
         sizes.append(
             spark.table(f"{gold}.{name}").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
                 "table_name", F.lit(name)
