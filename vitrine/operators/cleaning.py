@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,9 +43,15 @@ SHOP_RULES: dict[str, CleaningRule] = {
 
 
 def drop_incomplete(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop rows with a NULL in any of ``columns``."""
+    """Drop rows with a NULL in any of ``columns``.
+
+    Written as a conjunction of ``IS NOT NULL`` tests, which Parquet scans
+    accept as pushed filters (row groups without a value are skipped).
+    """
     cols = list(columns)
-    return df.dropna(how="any", subset=cols) if cols else df
+    if not cols:
+        return df
+    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols]))
 
 
 def latest_per_key(
