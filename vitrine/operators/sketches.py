@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from vitrine.functions import month_text, whole
 
 
-def distinct_carts_per_product(entries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct carts per product (HyperLogLog++, relative error ``rsd``)."""
+def distinct_carts_per_product(entries: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated distinct carts per product (HyperLogLog++, relative standard error ``rsd``).
+
+    The default keeps a 10% error bound about six standard errors away while
+    each per-product sketch stays at 4,096 registers.
+    """
     return (
         entries.where(F.col("p_order").isNotNull() & F.col("p_product").isNotNull())
         .groupBy(whole("p_product").alias("product_id"))
