@@ -132,6 +132,7 @@ def test_conform_quarantines_bad_rows(spark):
     valid, quarantine = payments.conform(frame(spark, "commissions", rows))
     assert [r.payment_id for r in valid.collect()] == [1]
     reasons = {r.pagamento_id: r.reason.split(":")[0] for r in quarantine.collect()}
+    assert quarantine.columns == ["pagamento_id", "comprador", "vendedor", "dataPgto", "valor", "reason"]
     assert reasons == {2: "dataPgto", 3: "dataPgto", 4: "comprador", 5: "dataPgto", 6: "valor", 7: "dataPgto"}
 
 

@@ -108,6 +108,52 @@ def prefix_columns(df: DataFrame, prefix: str, columns: Iterable[str]) -> DataFr
     return df.withColumnsRenamed({c: prefix + c for c in columns if c in present})
 
 
-def one_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key for tables whose repeated keys are exact copies."""
-    return df.dropDuplicates([key])
+@dataclass(frozen=True)
+class Field:
+    """A column to conform: its target type, an optional date/time pattern, whether required."""
+
+    name: str
+    type: str
+    pattern: str | None = None
+    required: bool = True
+
+
+def _typed(field: Field) -> Column:
+    raw = F.col(field.name)
+    if field.type == "date" and field.pattern:
+        # the whole text must be the pattern: no trailing time, no other layout
+        parsed = F.call_function("try_to_date", raw, F.lit(field.pattern))
+        return F.when(F.date_format(parsed, field.pattern) == raw, parsed)
+    if field.type.startswith("timestamp") and field.pattern:
+        parsed = F.call_function("try_to_timestamp", raw, F.lit(field.pattern))
+        return parsed.cast(field.type)
+    return raw.try_cast(field.type)
+
+
+def conform(df: DataFrame, fields: Sequence[Field], rename: dict[str, str] | None = None):
+    """Type raw columns and split the rows into ``(valid, quarantine)``.
+
+    Each field is cast to its type (dates and times parsed by their
+    pattern); a value that cannot be converted becomes NULL.  A row is valid
+    when every required field is present and converted.  The quarantine
+    keeps the raw values plus ``reason``: the first failing field in the
+    given order, as ``"<field>: missing"`` or ``"<field>: malformed"``.
+    Valid rows carry the typed values, renamed by ``rename``.
+    """
+    typed = {f.name: _typed(f) for f in fields}
+    reason = F.lit(None).cast("string")
+    for f in reversed([f for f in fields if f.required]):
+        reason = (
+            F.when(F.col(f.name).isNull(), F.lit(f"{f.name}: missing"))
+            .when(typed[f.name].isNull(), F.lit(f"{f.name}: malformed"))
+            .otherwise(reason)
+        )
+    checked = df.withColumn("_reason", reason)
+    names = rename or {}
+    valid = checked.where(F.col("_reason").isNull()).select(
+        *[typed[f.name].alias(names.get(f.name, f.name)) for f in fields]
+    )
+    quarantine = checked.where(F.col("_reason").isNotNull()).select(
+        *[f.name for f in fields], F.col("_reason").alias("reason")
+    )
+    return valid, quarantine

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions import blank_if_null, money, money_text, whole, whole_text
 
-LINE_TYPE = "array<struct<product_id:bigint,quantity:bigint,total:decimal(20,4)>>"
-
-
 def _line_aggregates(entries: DataFrame) -> DataFrame:
     """Per ``p_order``: total quantity, line count and the lines in entry key order."""
     line = F.struct(

@@ -45,11 +45,6 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{shared_dir(spark)}/vitrine/{job}/{digest}"
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for a single run of a job."""
-    return f"{shared_dir(spark)}/vitrine/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
 def checkpoint(df, *metrics):
     """See ``materialize``; returns only the materialised frame."""
     return materialize(df, *metrics)[0]
