@@ -41,7 +41,7 @@ from vitrine.sources.catalog import (
     save_table,
     write_path,
 )
-from vitrine.sources.tables import SCHEMAS, SHOP_TABLES, read_table
+from vitrine.sources.tables import SCHEMAS, SHOP_TABLES, read_delimited, read_table
 
 # ------------------------------------------------------------------ shop
 
@@ -104,6 +104,40 @@ def load_shop_silver(
     )
 
 
+def load_delimited_tables(
+    spark: SparkSession,
+    folder: str,
+    names: tuple[str, ...],
+    sep: str = "|",
+    timestamp_format: str = "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
+) -> DataFrame:
+    """Read shop tables exported as delimited text (``<folder>/<name>``) and clean them.
+
+    Each export has a header line and is typed with the table's declared
+    schema.  Returns the same per-table counts as ``load_shop_silver``.
+    """
+    stats = []
+    for name in names:
+        rule = SHOP_RULES[name]
+        raw = read_delimited(spark, f"{folder}/{name}", sep=sep, schema=SCHEMAS[name],
+                             timestamp_format=timestamp_format)
+        incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in (rule.key, *rule.required)])
+        read = raw.agg(
+            F.count(F.lit(1)).alias("rows_read"), F.count(F.when(incomplete, 1)).alias("rows_dropped_null")
+        ).withColumn("table_name", F.lit(name))
+        kept = clean(raw, rule).agg(F.count(F.lit(1)).alias("rows_written")).withColumn("table_name", F.lit(name))
+        stats.append(read.join(kept, "table_name"))
+    return reduce(DataFrame.unionByName, stats).select(
+        "table_name",
+        "rows_read",
+        "rows_dropped_null",
+        (F.col("rows_read") - F.col("rows_dropped_null") - F.col("rows_written")).alias(
+            "rows_dropped_duplicate"
+        ),
+        "rows_written",
+    )
+
+
 def shop_silver_load(spark: SparkSession, base: str) -> DataFrame:
     """Publish the cleaned shop tables into the ``silver`` namespace."""
     return load_shop_silver(spark, base, location=job_dir(spark, "warehouse", base) + "/silver.db")
@@ -232,7 +266,7 @@ def indirect_boss_publish(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ reference SQL
 # DuckDB SQL over the raw tables registered as views under their own names.
 
-_SILVER_COUNTS = {
+SHOP_CLEANING_SQL = {
     "carts": ("PK IS NULL OR createdTS IS NULL OR modifiedTS IS NULL", CLEAN_CARTS_SQL),
     "cart_entries": ("PK IS NULL OR createdTS IS NULL OR modifiedTS IS NULL", CLEAN_CART_ENTRIES_SQL),
     "addresses": ("PK IS NULL OR createdTS IS NULL OR modifiedTS IS NULL", CLEAN_ADDRESSES_SQL),
@@ -248,7 +282,7 @@ SHOP_SILVER_LOAD_SQL = "\nUNION ALL\n".join(
        r.n - r.nulls - w.n AS rows_dropped_duplicate, w.n AS rows_written
 FROM (SELECT count(*) AS n, count(*) FILTER (WHERE {incomplete}) AS nulls FROM {name}) r,
      (SELECT count(*) AS n FROM ({cleaned})) w"""
-    for name, (incomplete, cleaned) in _SILVER_COUNTS.items()
+    for name, (incomplete, cleaned) in SHOP_CLEANING_SQL.items()
 )
 
 LEAGUE_STANDINGS_PUBLISH_SQL = LEAGUE_STANDINGS_SQL
