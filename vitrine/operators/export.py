@@ -10,12 +10,13 @@ below their de-duplication, so they are scanned once and never shuffled whole.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions import blank_if_null, money, money_text, whole, whole_text
+from vitrine.session import checkpoint
 
 def _line_aggregates(entries: DataFrame) -> DataFrame:
     """Per ``p_order``: total quantity, line count and the lines in entry key order."""
@@ -94,22 +95,51 @@ def _ranked(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def cart_export(carts: DataFrame, entries: DataFrame, n: int = 50, order: str = "total") -> DataFrame:
+def lines_of(entries: DataFrame, carts: DataFrame, clean_lines: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cleaned lines of a few ``carts``, cleaning only the line versions that can matter.
+
+    ``entries`` are raw line versions.  A line key counts if any of its
+    versions names one of the carts; all versions of those keys are then
+    cleaned together (a newer version may have moved to another cart), and
+    the surviving lines of the carts are kept.  Both filters are semi-joins
+    against small key sets, so the full line table is only scanned.
+    """
+    keys = carts.select(F.col("PK").alias("_cart"))
+    touching = entries.join(keys, F.col("p_order") == F.col("_cart"), "left_semi").select(
+        F.col("PK").alias("_line")
+    )
+    versions = entries.join(touching, F.col("PK") == F.col("_line"), "left_semi")
+    return clean_lines(versions).join(keys, F.col("p_order") == F.col("_cart"), "left_semi")
+
+
+def cart_export(
+    carts: DataFrame,
+    entries: DataFrame,
+    n: int = 50,
+    order: str = "total",
+    clean_lines: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """The top ``n`` carts as export records: ``rank, line1, products_details``.
 
     ``order="total"`` ranks by the cart total (highest first, NULL last,
-    ties by smaller key) and reads lines only for the chosen carts.
+    ties by smaller key) and reads lines only for the chosen carts; pass raw
+    line versions with ``clean_lines`` to clean only those lines.
     ``order="text"`` ranks by the line-detail text, as the shop's original
     export did, which needs the records of every cart.
     """
     if order == "total":
         by = [F.col("p_totalprice").desc_nulls_last(), F.col("PK").asc()]
-        chosen = carts.orderBy(*by).limit(n)
-        wanted = entries.join(chosen.select(F.col("PK").alias("_cart")),
-                              F.col("p_order") == F.col("_cart"), "left_semi")
+        chosen = checkpoint(carts.orderBy(*by).limit(n))
+        if clean_lines is not None:
+            wanted = lines_of(entries, chosen, clean_lines)
+        else:
+            wanted = entries.join(chosen.select(F.col("PK").alias("_cart")),
+                                  F.col("p_order") == F.col("_cart"), "left_semi")
         recs = _records(chosen, wanted)
     elif order == "text":
         by = [F.col("products_details").desc(), F.col("PK").asc()]
+        if clean_lines is not None:
+            entries = clean_lines(entries)
         recs = _records(carts, entries)
     else:
         raise ValueError(f"order must be 'total' or 'text', not {order!r}")
@@ -134,12 +164,16 @@ def enriched_top_entries(
     addresses: DataFrame,
     sites: DataFrame,
     n: int = 50,
+    clean_lookup: Callable[[DataFrame, str], DataFrame] | None = None,
 ) -> DataFrame:
     """The ``n`` cart lines of highest line value, with user, payment, site and address data.
 
     Every cart is paired with each of its lines, or once without a line.
     Ranking uses the raw line value (NULL last), then cart and line keys.
-    The lookups are joined to the ``n`` chosen rows only.
+    The ``n`` chosen rows are materialised once; each lookup table is then
+    filtered to the keys they reference before it is cleaned (pass raw
+    lookup tables and ``clean_lookup(frame, table_name)``), so a lookup
+    table is scanned but never shuffled or sorted whole.
     """
     lines = entries.select(
         F.col("p_order"),
@@ -161,23 +195,25 @@ def enriched_top_entries(
         F.col("cart_id").asc(),
         F.col("entry_id").asc_nulls_first(),
     ]
-    top = _ranked(pairs, order, n)
+    top = checkpoint(_ranked(pairs, order, n))
+    cleaner = clean_lookup or (lambda frame, name: frame)
 
-    def look(frame: DataFrame, key: str, ref: str, cols: dict[str, str]) -> DataFrame:
-        needed = top.select(F.col(ref).alias("_need")).where("_need IS NOT NULL")
-        return frame.join(needed, frame[key] == needed["_need"], "left_semi").select(
+    def look(frame: DataFrame, name: str, key: str, ref: str, cols: dict[str, str]) -> DataFrame:
+        needed = top.select(F.col(ref).alias("_need")).where("_need IS NOT NULL").distinct()
+        few = frame.join(needed, frame[key] == needed["_need"], "left_semi")
+        return cleaner(few, name).select(
             F.col(key).alias(f"_{ref}_key"), *[F.col(src).alias(dst) for src, dst in cols.items()]
         )
 
     out = top
-    for frame, key, ref, cols in (
-        (users, "PK", "p_user", {"p_uid": "user_uid"}),
-        (payment_modes, "PK", "_mode", {"p_code": "payment_code"}),
-        (payment_infos, "PK", "p_paymentinfo", {"p_installments": "installments"}),
-        (addresses, "PK", "p_deliveryaddress", {"p_postalcode": "postal_code"}),
-        (sites, "ITEMPK", "p_site", {"p_name": "site_name"}),
+    for frame, name, key, ref, cols in (
+        (users, "shop_users", "PK", "p_user", {"p_uid": "user_uid"}),
+        (payment_modes, "payment_modes", "PK", "_mode", {"p_code": "payment_code"}),
+        (payment_infos, "payment_infos", "PK", "p_paymentinfo", {"p_installments": "installments"}),
+        (addresses, "addresses", "PK", "p_deliveryaddress", {"p_postalcode": "postal_code"}),
+        (sites, "sites", "ITEMPK", "p_site", {"p_name": "site_name"}),
     ):
-        small = look(frame, key, ref, cols)
+        small = look(frame, name, key, ref, cols)
         out = out.join(small, out[ref] == small[f"_{ref}_key"], "left")
     return out.select(
         F.col("rank").cast("int"),

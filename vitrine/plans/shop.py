@@ -186,7 +186,11 @@ def export_abandoned_carts(spark: SparkSession, base: str, path: str, n: int = 5
     records written.
     """
     records = export.cart_export(
-        cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries"), n=n, order="total"
+        cleaned(spark, base, "carts"),
+        read_table(spark, base, "cart_entries"),
+        n=n,
+        order="total",
+        clean_lines=lambda lines: clean_shop_table(lines, "cart_entries"),
     )
     write_text(export.export_text(records), path)
     return records
@@ -202,12 +206,13 @@ def enriched_top_entries(spark: SparkSession, base: str) -> DataFrame:
     return export.enriched_top_entries(
         cleaned(spark, base, "carts"),
         cleaned(spark, base, "cart_entries"),
-        cleaned(spark, base, "shop_users"),
-        cleaned(spark, base, "payment_modes"),
-        cleaned(spark, base, "payment_infos"),
-        cleaned(spark, base, "addresses"),
-        cleaned(spark, base, "sites"),
+        read_table(spark, base, "shop_users"),
+        read_table(spark, base, "payment_modes"),
+        read_table(spark, base, "payment_infos"),
+        read_table(spark, base, "addresses"),
+        read_table(spark, base, "sites"),
         n=50,
+        clean_lookup=clean_shop_table,
     )
 
 
