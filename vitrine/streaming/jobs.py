@@ -23,7 +23,8 @@ from pyspark.sql.types import StructType
 from vitrine.functions import month_text
 from vitrine.operators import carts as cart_ops
 from vitrine.operators import league, payments
-from vitrine.operators.cleaning import SHOP_RULES, clean
+from vitrine.operators.cleaning import SHOP_RULES, clean, latest_per_key
+from vitrine.operators.export import lines_of
 from vitrine.sources.catalog import ATOMIC_COMMIT, read_if_present
 from vitrine.sources.tables import SCHEMAS
 from vitrine.streaming.keyed_log import KeyedLog
@@ -107,19 +108,25 @@ def daily_report_from_stream(
 
     Per micro-batch: store the lines, find the months of every cart the
     batch touches (through the new lines and the versions they replace),
-    recompute the report days of exactly those months from the current line
-    table and overwrite those month partitions of the report.  A month left
-    without lines keeps an empty marker row, hidden on read.
+    recompute the report days of exactly those months and overwrite those
+    month partitions of the report.  Only line keys that touch those months
+    are folded to their newest version; the rest of the log is only scanned
+    by the key filters.  A month left without lines keeps an empty marker
+    row, hidden on read.
     """
     log = entries_log(spark, store)
     report_path = f"{store}/daily_report"
     cart_months = carts.select(F.col("PK").alias("_cart"), month_text("createdTS").alias("_month"))
 
+    def fold(versions: DataFrame) -> DataFrame:
+        order = [F.col("modifiedTS").desc_nulls_last(), F.col("batch_id").desc()]
+        return latest_per_key(versions, "PK", prefer=order).drop("batch_id")
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log.write(clean(batch, ENTRY_RULE), batch_id)
         fresh = log.batch(spark, batch_id)
-        before = log.latest(spark, "PK", ENTRY_RULE.newest_first, before_batch=batch_id)
-        replaced = before.join(fresh.select("PK"), "PK", "left_semi")
+        earlier = log.read(spark).where(F.col("batch_id") < batch_id)
+        replaced = fold(earlier.join(fresh.select("PK"), "PK", "left_semi"))
         touched = fresh.select("p_order").unionByName(replaced.select("p_order"))
         months = (
             cart_months.join(touched, F.col("_cart") == F.col("p_order"), "left_semi")
@@ -131,7 +138,7 @@ def daily_report_from_stream(
             F.col("PK") == F.col("_cart"),
             "left_semi",
         )
-        current = log.latest(spark, "PK", ENTRY_RULE.newest_first)
+        current = lines_of(log.read(spark), in_months, fold)
         rows = cart_ops.daily_report(cart_ops.cart_entry_join(in_months, current)).withColumn(
             "month", F.date_format("date", "yyyy-MM")
         )
