@@ -78,3 +78,9 @@ def test_running_totals_are_windowed_by_seller_and_month(spark, tables_dir):
     plan = physical_plan(commissions.payee_running_total(spark, tables_dir("sf0.001")))
     assert "Window [sum(amount" in plan.replace("\n", " ") or "windowspecdefinition(vendedor" in plan
     assert "_chunk" in plan
+
+
+def test_cleaned_lines_are_pruned_to_used_columns(spark, tables_dir):
+    plan = physical_plan(shop.top_abandoned_products(spark, tables_dir("sf0.001")))
+    read = [line for line in plan.splitlines() if "ReadSchema" in line and "p_quantity" in line]
+    assert read and all("p_baseprice" not in line and "p_entrynumber" not in line for line in read)

@@ -79,11 +79,23 @@ def latest_per_key(
 
 
 def clean(df: DataFrame, rule: CleaningRule) -> DataFrame:
-    """Drop rows missing the key or a required column, then keep the newest row per key."""
+    """Drop rows missing the key or a required column, then keep the newest row per key.
+
+    When ``df`` carries its arrival position (``_file``, ``_row``, see
+    ``sources.tables.with_arrival``), versions with the same timestamp are
+    decided by arrival: the later write wins.  The dedupe then reads only
+    the key, the timestamps and the columns the caller uses, so Parquet
+    scans stay pruned.  Without arrival columns the remaining columns
+    decide, which is deterministic but reads every column.
+    """
     kept = drop_incomplete(df, (rule.key, *rule.required))
     if rule.key == "ITEMPK":
         by_language = [F.col("LANGPK").asc_nulls_last(), F.col("p_name").asc_nulls_last()]
-        return latest_per_key(kept, rule.key, prefer=by_language)
+        return latest_per_key(kept, rule.key, prefer=by_language).drop("_file", "_row")
+    if "_row" in df.columns and "_file" in df.columns:
+        order = [F.col(c).desc_nulls_last() for c in rule.newest_first]
+        order += [F.col("_file").desc(), F.col("_row").desc()]
+        return latest_per_key(kept, rule.key, prefer=order).drop("_file", "_row")
     return latest_per_key(kept, rule.key, rule.newest_first)
 
 

@@ -41,7 +41,7 @@ from vitrine.sources.catalog import (
     save_table,
     write_path,
 )
-from vitrine.sources.tables import SCHEMAS, SHOP_TABLES, read_delimited, read_table
+from vitrine.sources.tables import SCHEMAS, SHOP_TABLES, read_delimited, read_raw, read_table
 
 # ------------------------------------------------------------------ shop
 
@@ -76,7 +76,7 @@ def load_shop_silver(
     ensure_namespace(spark, namespace, location)
 
     def publish_one(name: str) -> None:
-        raw = read_table(spark, base, name)
+        raw = read_raw(spark, base, name)
         save_table(stamp(clean(raw, SHOP_RULES[name]), at), f"{namespace}.{name}", True, format)
 
     run_concurrently(publish_one, SHOP_TABLES)

@@ -17,12 +17,12 @@ from vitrine.operators import export
 from vitrine.operators.cleaning import clean_shop_table
 from vitrine.session import job_dir
 from vitrine.sources.catalog import write_text
-from vitrine.sources.tables import SCHEMAS, read_table
+from vitrine.sources.tables import read_raw, read_table
 
 
 def cleaned(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Raw shop table ``name`` under ``base``, cleaned by its rule."""
-    return clean_shop_table(read_table(spark, base, name), name)
+    return clean_shop_table(read_raw(spark, base, name), name)
 
 
 def _joined(spark: SparkSession, base: str) -> DataFrame:
@@ -187,7 +187,7 @@ def export_abandoned_carts(spark: SparkSession, base: str, path: str, n: int = 5
     """
     records = export.cart_export(
         cleaned(spark, base, "carts"),
-        read_table(spark, base, "cart_entries"),
+        read_raw(spark, base, "cart_entries"),
         n=n,
         order="total",
         clean_lines=lambda lines: clean_shop_table(lines, "cart_entries"),
@@ -206,11 +206,11 @@ def enriched_top_entries(spark: SparkSession, base: str) -> DataFrame:
     return export.enriched_top_entries(
         cleaned(spark, base, "carts"),
         cleaned(spark, base, "cart_entries"),
-        read_table(spark, base, "shop_users"),
-        read_table(spark, base, "payment_modes"),
-        read_table(spark, base, "payment_infos"),
-        read_table(spark, base, "addresses"),
-        read_table(spark, base, "sites"),
+        read_raw(spark, base, "shop_users"),
+        read_raw(spark, base, "payment_modes"),
+        read_raw(spark, base, "payment_infos"),
+        read_raw(spark, base, "addresses"),
+        read_raw(spark, base, "sites"),
         n=50,
         clean_lookup=clean_shop_table,
     )
@@ -220,19 +220,14 @@ def enriched_top_entries(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB SQL over the raw tables registered as views under their own names.
 
 
-def _columns(table: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in SCHEMAS[table].split(",")]
-
-
 def _latest(table: str, key: str = "PK", required: tuple[str, ...] = ("createdTS", "modifiedTS"),
             newest: str = "modifiedTS") -> str:
-    # newest version first; the remaining columns break ties, as in the Spark job
-    rest = [c for c in _columns(table) if c not in (key, newest)]
-    order = ", ".join([f"{newest} DESC NULLS LAST"] + [f"{c} ASC NULLS LAST" for c in rest])
+    # newest version first; among equal timestamps the later row of the export wins
     where = " AND ".join(f"{c} IS NOT NULL" for c in (key, *required))
     return (
-        f"SELECT * FROM {table} WHERE {where} "
-        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {order}) = 1"
+        f"SELECT * EXCLUDE (_arrival) FROM (SELECT *, row_number() OVER () AS _arrival FROM {table}) "
+        f"WHERE {where} "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {newest} DESC NULLS LAST, _arrival DESC) = 1"
     )
 
 

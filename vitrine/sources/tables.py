@@ -9,6 +9,7 @@ exactly as the source systems spell them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Declared schemas of the raw exports, by table name.
 SCHEMAS: dict[str, str] = {
@@ -78,6 +79,23 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base, name))
 
 
+def with_arrival(df: DataFrame) -> DataFrame:
+    """Add the arrival position of each row: its file and its index in the file.
+
+    Raw exports are written in arrival order, so among versions of a key
+    with the same timestamp the later row is the later write.  Both values
+    come from the file scan's hidden metadata; no data column is read.
+    """
+    return df.withColumns(
+        {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    )
+
+
+def read_raw(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Raw table ``name`` with its arrival position (see ``with_arrival``)."""
+    return with_arrival(read_table(spark, base, name))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Read a Parquet file or folder, optionally under a declared schema."""
     reader = spark.read

@@ -26,7 +26,7 @@ from vitrine.operators import league, payments
 from vitrine.operators.cleaning import SHOP_RULES, clean, latest_per_key
 from vitrine.operators.export import lines_of
 from vitrine.sources.catalog import ATOMIC_COMMIT, read_if_present
-from vitrine.sources.tables import SCHEMAS
+from vitrine.sources.tables import SCHEMAS, with_arrival
 from vitrine.streaming.keyed_log import KeyedLog
 
 ENTRY_RULE = SHOP_RULES["cart_entries"]
@@ -39,14 +39,16 @@ def table_stream(
 
     ``files`` is a file-name glob (default ``<table>*.parquet``); with
     ``max_files`` each micro-batch takes at most that many new files, in
-    arrival order.
+    arrival order.  Rows carry their arrival position (file and row index),
+    so versions with equal timestamps inside a micro-batch are decided as in
+    the batch jobs; across micro-batches the later batch wins.
     """
     reader = spark.readStream.schema(SCHEMAS[table]).option(
         "pathGlobFilter", files or f"{table}*.parquet"
     )
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return with_arrival(reader.parquet(folder))
 
 
 def _run(writer, continuous: bool) -> StreamingQuery:
