@@ -155,3 +155,12 @@ def test_segments_are_well_formed(spark, tables_dir):
     for r in rows:
         assert {r.r_score, r.f_score, r.m_score} <= {1, 2, 3, 4}
         assert r.segment in insights.SEGMENTS
+
+
+def test_recommendations_do_not_depend_on_salting(spark, tables_dir):
+    base = tables_dir("odd")
+    c, e = cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries")
+    default = sorted(tuple(r) for r in insights.recommendations(c, e).collect())
+    every_product_hot = sorted(tuple(r) for r in insights.recommendations(c, e, hot_share=0.0, salts=7).collect())
+    none_hot = sorted(tuple(r) for r in insights.recommendations(c, e, hot_share=2.0).collect())
+    assert default == every_product_hot == none_hot and default
