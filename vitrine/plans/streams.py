@@ -1,9 +1,12 @@
 """Streaming jobs over the raw tables under a base folder.
 
 The folder is read as a stream of arriving files of one table.  Outputs and
-checkpoints live in a folder of the shared checkpoint area keyed by the
-base folder, so running a job again resumes from its checkpoint: files
-already processed are skipped and the final result stays the same.
+checkpoints live in a folder of the application's checkpoint area keyed by
+the base folder, so running a job again in the same application resumes from
+its checkpoint: files already processed are skipped and the final result
+stays the same.  For recovery across application restarts, call the
+functions in ``vitrine.streaming.jobs`` with fixed store and checkpoint
+folders.
 """
 
 from __future__ import annotations

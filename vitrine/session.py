@@ -39,7 +39,10 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
 
     Re-running a job on the same inputs finds its earlier outputs (so
     "append only new keys" and "replace the table" behave as on a real
-    warehouse), while different inputs never share state.
+    warehouse), while different inputs never share state.  Spark places the
+    checkpoint folder of each application in its own subfolder, so this
+    state lasts for one application; jobs that must survive restarts take
+    explicit folders instead.
     """
     digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/vitrine/{job}/{digest}"
