@@ -17,8 +17,21 @@ from pyspark.sql import Observation, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session (set on local runs if unset)."""
-    sc = spark.sparkContext
+    """The shared checkpoint folder of the session (set on local runs if unset).
+
+    On a Spark Connect session, which has no SparkContext, the configured
+    ``spark.checkpoint.dir`` is used as it is.
+    """
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        named = spark.conf.get("spark.checkpoint.dir", None)
+        if not named:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(HDFS, S3, ...) that every executor can reach"
+            ) from None
+        return named.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
