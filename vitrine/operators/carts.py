@@ -297,3 +297,33 @@ def hourly_profile(carts: DataFrame) -> DataFrame:
     return counts.withColumn(
         "share", F.col("n_carts") / F.sum("n_carts").over(everything)
     )
+
+
+def basket_size_profile(carts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Carts per cart month, site and number of distinct products, with their average line count.
+
+    Lines are counted per cart first (one row per cart crosses the join);
+    carts without lines have size 0.  Output ``month, site_id,
+    basket_size, n_carts, avg_lines``.
+    """
+    per_cart = (
+        entries.where(F.col("p_order").isNotNull())
+        .groupBy(F.col("p_order").alias("_cart"))
+        .agg(
+            F.countDistinct(whole("p_product")).alias("_products"),
+            F.count(F.lit(1)).alias("_lines"),
+        )
+    )
+    return (
+        carts.select("PK", "createdTS", "p_site")
+        .join(per_cart, F.col("PK") == F.col("_cart"), "left")
+        .groupBy(
+            month_text("createdTS").alias("month"),
+            F.col("p_site").alias("site_id"),
+            F.coalesce("_products", F.lit(0).cast("bigint")).alias("basket_size"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n_carts"),
+            F.avg(F.coalesce("_lines", F.lit(0).cast("bigint"))).alias("avg_lines"),
+        )
+    )

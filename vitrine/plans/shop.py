@@ -148,6 +148,11 @@ def hourly_abandonment_profile(spark: SparkSession, base: str) -> DataFrame:
     return ops.hourly_profile(cleaned(spark, base, "carts"))
 
 
+def basket_size_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Carts per month, site and number of distinct products."""
+    return ops.basket_size_profile(cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries"))
+
+
 # ------------------------------------------------ baskets and exports
 
 
@@ -451,3 +456,13 @@ FROM t LEFT JOIN u ON u.PK = t.p_user LEFT JOIN m ON m.PK = trunc(t.p_paymentmod
 LEFT JOIN i ON i.PK = t.p_paymentinfo LEFT JOIN a ON a.PK = t.p_deliveryaddress
 LEFT JOIN s ON s.ITEMPK = t.p_site
 """
+
+BASKET_SIZE_PROFILE_SQL = f"""
+WITH c AS ({CLEAN_CARTS_SQL}), e AS ({CLEAN_CART_ENTRIES_SQL}),
+l AS (SELECT p_order, count(DISTINCT trunc(p_product)::BIGINT) AS products, count(*) AS lines
+      FROM e WHERE p_order IS NOT NULL GROUP BY 1)
+SELECT strftime(c.createdTS, '%Y-%m') AS month, c.p_site AS site_id,
+       coalesce(l.products, 0)::BIGINT AS basket_size, count(*) AS n_carts,
+       avg(coalesce(l.lines, 0)) AS avg_lines
+FROM c LEFT JOIN l ON l.p_order = c.PK GROUP BY 1, 2, 3
+"""
