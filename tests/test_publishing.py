@@ -114,3 +114,15 @@ def test_export_orders(spark, tables_dir):
     by_text = export.cart_export(c, e, n=50, order="text").collect()
     details = [r.products_details for r in sorted(by_text, key=lambda r: r.rank)]
     assert [d.encode("utf-8") for d in details] == sorted((d.encode("utf-8") for d in details), reverse=True)
+
+
+def test_append_to_a_named_table(spark, tables_dir, scratch):
+    games = read_table(spark, tables_dir("odd"), "games")
+    catalog.ensure_namespace(spark, "vt_store", f"{scratch}/vt_store.db")
+    catalog.write_path(games.limit(0), f"{scratch}/stored_games")
+    catalog.register_table(spark, "vt_store.games", f"{scratch}/stored_games", schema=SCHEMAS["games"])
+    catalog.append_new_keys(spark, games, "vt_store.games", "Jogo_id")
+    catalog.append_new_keys(spark, games, "vt_store.games", "Jogo_id")
+    stored = spark.table("vt_store.games")
+    want = games.where("Jogo_id IS NOT NULL").select("Jogo_id").distinct().count()
+    assert stored.count() == stored.select("Jogo_id").distinct().count() == want
