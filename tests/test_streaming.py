@@ -95,3 +95,45 @@ def test_crossings_stream_corrects_late_earlier_payments(spark, tables_dir, scra
     pays = payments.payments(read_table(spark, base, "commissions"))
     want = payments.threshold_crossing(pays, 1024).collect()
     assert_same_rows(got, want, "crossings stream")
+
+
+def test_compacted_logs_give_the_same_results(spark, tables_dir, scratch):
+    base = tables_dir("sf0.001")
+    carts = clean_shop_table(read_table(spark, base, "carts"), "carts")
+
+    def entries_run(stream, store, ckpt):
+        return jobs.load_entries_incrementally(spark, stream, store, ckpt, compact_every=1)
+
+    _, got = staged_run(spark, tables_dir, f"{scratch}/load", "cart_entries", entries_run)
+    want = clean_shop_table(read_table(spark, base, "cart_entries"), "cart_entries").collect()
+    assert_same_rows(got, want, "compacted incremental entries")
+
+    def report_run(stream, store, ckpt):
+        return jobs.daily_report_from_stream(spark, stream, carts, store, ckpt, compact_every=2)
+
+    _, got = staged_run(spark, tables_dir, f"{scratch}/report", "cart_entries", report_run)
+    entries = clean_shop_table(read_table(spark, base, "cart_entries"), "cart_entries")
+    want = cart_ops.daily_report(cart_ops.cart_entry_join(carts, entries)).collect()
+    assert_same_rows(got, want, "compacted daily report")
+
+    def crossing_run(stream, store, ckpt):
+        return jobs.crossings_from_stream(spark, stream, store, ckpt, 1024, compact_every=1)
+
+    _, got = staged_run(spark, tables_dir, f"{scratch}/cross", "commissions", crossing_run, reverse=True)
+    want = payments.threshold_crossing(payments.payments(read_table(spark, base, "commissions")), 1024).collect()
+    assert_same_rows(got, want, "compacted crossings")
+
+
+def test_repeated_compaction_is_safe(spark, scratch):
+    from vitrine.streaming.keyed_log import KeyedLog
+
+    schema = spark.createDataFrame([], "k bigint, v bigint, ts bigint").schema
+    log = KeyedLog(f"{scratch}/log", schema, "k", ("ts",))
+    # made-up versions: key 1 changes in batch 1, key 2 only exists in batch 0
+    log.write(spark.createDataFrame([(1, 10, 1), (2, 20, 1)], schema), 0)
+    log.write(spark.createDataFrame([(1, 11, 2)], schema), 1)
+    log.compact(spark, 1)
+    log.compact(spark, 1)  # a replayed batch compacts again
+    log.write(spark.createDataFrame([(1, 9, 0), (3, 30, 5)], schema), 2)  # an older version arrives late
+    assert sorted(map(tuple, log.latest(spark).collect())) == [(1, 11, 2), (2, 20, 1), (3, 30, 5)]
+    assert sorted(map(tuple, log.latest(spark, before_batch=2).collect())) == [(1, 11, 2), (2, 20, 1)]

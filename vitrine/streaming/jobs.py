@@ -66,7 +66,7 @@ def _schema(spark: SparkSession, ddl: str) -> StructType:
 
 
 def entries_log(spark: SparkSession, store: str) -> KeyedLog:
-    return KeyedLog(f"{store}/entries", _schema(spark, SCHEMAS["cart_entries"]))
+    return KeyedLog(f"{store}/entries", _schema(spark, SCHEMAS["cart_entries"]), "PK", ENTRY_RULE.newest_first)
 
 
 def load_entries_incrementally(
@@ -75,6 +75,7 @@ def load_entries_incrementally(
     store: str,
     checkpoint: str,
     continuous: bool = False,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Keep the cleaned cart-line table under ``store`` up to date from a stream of raw lines.
 
@@ -87,10 +88,11 @@ def load_entries_incrementally(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         log.write(clean(batch, ENTRY_RULE), batch_id)
+        log.maybe_compact(spark, batch_id, compact_every)
 
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     _run(writer, continuous)
-    return log.latest(spark, "PK", ENTRY_RULE.newest_first)
+    return log.latest(spark)
 
 
 REPORT_DDL = (
@@ -105,6 +107,7 @@ def daily_report_from_stream(
     store: str,
     checkpoint: str,
     continuous: bool = False,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """The daily report over a stream of cart lines and the cleaned ``carts``.
 
@@ -127,7 +130,7 @@ def daily_report_from_stream(
     def refresh(batch: DataFrame, batch_id: int) -> None:
         log.write(clean(batch, ENTRY_RULE), batch_id)
         fresh = log.batch(spark, batch_id)
-        earlier = log.read(spark).where(F.col("batch_id") < batch_id)
+        earlier = log.read(spark, before_batch=batch_id)
         replaced = fold(earlier.join(fresh.select("PK"), "PK", "left_semi"))
         touched = fresh.select("p_order").unionByName(replaced.select("p_order"))
         months = (
@@ -159,6 +162,7 @@ def daily_report_from_stream(
             .partitionBy("month")
             .parquet(report_path)
         )
+        log.maybe_compact(spark, batch_id, compact_every)
 
     writer = lines.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     _run(writer, continuous)
@@ -235,6 +239,7 @@ def crossings_from_stream(
     checkpoint: str,
     threshold: float = 1024,
     continuous: bool = False,
+    compact_every: int | None = 50,
 ) -> DataFrame:
     """Each seller's first payment reaching ``threshold``, kept current from a payment stream.
 
@@ -243,8 +248,8 @@ def crossings_from_stream(
     (a late payment dated earlier can move the crossing), and log the
     answer per seller.  The result is the newest answer per seller.
     """
-    pays = KeyedLog(f"{store}/payments", _schema(spark, SCHEMAS["commissions"]))
-    answers = KeyedLog(f"{store}/crossings", _schema(spark, CROSSING_DDL))
+    pays = KeyedLog(f"{store}/payments", _schema(spark, SCHEMAS["commissions"]), "pagamento_id")
+    answers = KeyedLog(f"{store}/crossings", _schema(spark, CROSSING_DDL), "vendedor")
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         pays.write(batch.dropDuplicates(["pagamento_id"]), batch_id)
@@ -252,7 +257,9 @@ def crossings_from_stream(
         theirs = pays.read(spark).drop("batch_id").join(sellers, "vendedor", "left_semi")
         found = payments.threshold_crossing(payments.payments(theirs), threshold)
         answers.write(sellers.join(found, "vendedor", "left"), batch_id)
+        pays.maybe_compact(spark, batch_id, compact_every)
+        answers.maybe_compact(spark, batch_id, compact_every)
 
     writer = commissions.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     _run(writer, continuous)
-    return answers.latest(spark, "vendedor").where(F.col("pagamento_id").isNotNull())
+    return answers.latest(spark).where(F.col("pagamento_id").isNotNull())
