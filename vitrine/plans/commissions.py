@@ -45,6 +45,11 @@ def monthly_commission_totals(spark: SparkSession, base: str) -> DataFrame:
     return ops.monthly_totals(_payments(spark, base))
 
 
+def seller_payment_gaps(spark: SparkSession, base: str) -> DataFrame:
+    """Each seller's longest gap between payment dates and the payments after it."""
+    return ops.payment_gaps(_payments(spark, base))
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB SQL over the raw tables registered as views under their own names.
 
@@ -96,3 +101,14 @@ SELECT strftime(paid_on, '%Y-%m') AS month, count(*) AS n_payments, count(DISTIN
        coalesce(sum(amount), 0)::DECIMAL(30,4) AS net
 FROM p WHERE paid_on IS NOT NULL AND amount IS NOT NULL GROUP BY 1
 """
+
+SELLER_PAYMENT_GAPS_SQL = f"""WITH p AS ({PAYMENTS_SQL}),
+d AS (SELECT vendedor, paid_on, count(*) AS n FROM p WHERE paid_on IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT vendedor, lag(paid_on) OVER (PARTITION BY vendedor ORDER BY paid_on) AS gap_start,
+             paid_on AS gap_end FROM d),
+b AS (SELECT vendedor, gap_start, gap_end, (gap_end - gap_start)::INTEGER AS gap_days FROM g
+      WHERE gap_start IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY vendedor ORDER BY gap_end - gap_start DESC, gap_start) = 1)
+SELECT b.vendedor, b.gap_start, b.gap_end, b.gap_days, sum(d.n)::BIGINT AS payments_after
+FROM b JOIN d ON d.vendedor = b.vendedor AND d.paid_on >= b.gap_end GROUP BY ALL
+"""
