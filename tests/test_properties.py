@@ -74,12 +74,23 @@ def test_league_points_law(spark, rows):
     games = spark.createDataFrame(
         [(i, h, a, gh, ga, DAY) for i, (h, a, gh, ga) in enumerate(rows)], SCHEMAS["games"]
     )
-    total = sum(r.points for r in league.standings(teams, games).collect())
-    known = [(h, a, gh, ga) for h, a, gh, ga in rows if a <= 5]
-    want = sum(
-        0 if gh is None or ga is None else (2 if gh == ga else 3) for _, _, gh, ga in known
-    )
-    assert total == want
+    table = {r.team_id: r.points for r in league.standings(teams, games).collect()}
+
+    def side(gf, ga):
+        return 0 if gf is None or ga is None else (3 if gf > ga else 1 if gf == ga else 0)
+
+    # each side counts for its own team when that team is known (away ids go up to 6)
+    want: dict[int, int] = {}
+    for h, a, gh, ga in rows:
+        want[h] = want.get(h, 0) + side(gh, ga)
+        if a <= 5:
+            want[a] = want.get(a, 0) + side(ga, gh)
+    assert table == want
+    # the law over matches between known teams: 3 per decisive match, 2 per draw
+    both_known = [(gh, ga) for _, a, gh, ga in rows if a <= 5]
+    law = sum(0 if gh is None or ga is None else (2 if gh == ga else 3) for gh, ga in both_known)
+    scored = league.match_points(games).where("Time_visitante <= 5")
+    assert law == sum(r.home_points + r.away_points for r in scored.collect())
 
 
 amounts = st.lists(
