@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitrine.llm import mixing, repeated_lines, simhash
+from vitrine.llm import language, mixing, pieces, repeated_lines, simhash, vocabulary
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -26,3 +27,26 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     return mixing.plan_mix(table(spark, base, "documents")).select(
         "row.doc_id", "size", "source_size", "target", "taken", "draws"
     )
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of every document, learnt from four fifths of those that name one.
+
+    ``held_out`` marks the fifth that the model has not seen.
+    """
+    docs = table(spark, base, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language.fit(docs.where(~held_out), vocabulary.model_path())
+    found = language.language_column(spark, model)
+    return docs.select("doc_id", held_out.alias("held_out"), found("text").alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"
+    )
+
+
+def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to the same text."""
+    model = vocabulary.model_path()
+    decoded = pieces.decode_column(spark, model)
+    return pieces.encode(table(spark, base, "documents"), model).select(
+        "row.doc_id", F.size("ids").alias("n_tokens"), "ids", decoded("ids").eqNullSafe(F.col("row.text")).alias("exact")
+    )
