@@ -11,7 +11,7 @@ def test_stages_keep_clean_documents_and_one_of_each_group(spark, scratch):
     text = lambda lang: " ".join(rng.choice(words[lang]) + rng.choice("abcdef") for _ in range(150))
     rows = [(i, text(("xa", "xb")[i % 2]), ("xa", "xb")[i % 2], f"s{i % 3}", 0) for i in range(40)]
     same_id = (5, text("xa"), "xa", "s1", 0)
-    copies = [(100 + i, rows[i][1] + " tuna", "xa", "s0", 0) for i in (0, 2, 4)]
+    copies = [(100 + i, rows[i][1].title(), "xa", "s0", 0) for i in (0, 2, 4)]
     odd = [(None, text("xb"), "xb", None, None), (None, text("xb"), None, "s0", 1), (60, None, "xa", "s0", 0), (61, "", "xa", "s0", 0), (62, "12 !", None, None, 0)]
     docs = spark.createDataFrame([*rows, rows[3], same_id, *copies, *odd], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch}/documents.parquet")
