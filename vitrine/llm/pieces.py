@@ -13,6 +13,7 @@ it fixes both ends of every chunk, which are then encoded on their own.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -31,7 +32,7 @@ CHUNK = 1 << 15
 #: How far a chunk's end may move to meet the start of a word.
 SLACK = 1 << 10
 #: Units of text whose ids a task remembers.
-KEPT = 500_000
+KEPT = 200_000
 BYTE = re.compile("<0x(..)>")
 
 
@@ -82,7 +83,9 @@ def _encode_long(texts: DataFrame, coder, chunk: int) -> DataFrame:
                 yield pd.DataFrame(entries, columns=["enter", "first", "leave", "last"]).assign(key=row.key, nth=row.nth)
 
     def path(rows: pd.DataFrame) -> pd.DataFrame:
-        chunks = [list(part[["enter", "first", "leave", "last"]].itertuples(index=False, name=None)) for _, part in rows.groupby("nth")]
+        chunks: list[list] = [[] for _ in range(rows["nth"].max() + 1)]
+        for row in rows.itertuples():
+            chunks[row.nth].append((row.enter, row.first, row.leave, row.last))
         ends = coder.value.path(chunks)
         return pd.DataFrame({"key": rows["key"].iloc[0], "nth": range(len(ends)), "enter": [a for a, _ in ends], "leave": [b for _, b in ends]})
 
@@ -131,30 +134,30 @@ class Coder:
     def _start(self) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=self.proto)
         self.units = re.compile(self.word, re.DOTALL)
-        self.seen: dict[str, list[int]] = {}
+        self.seen: dict[str, array] = {}
         self.fits = lru_cache(1 << 16)(self._fits)
 
     def __reduce__(self):
         return Coder, (self.proto, self.longest, self.word)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         return self.ids(escaped(text))
 
     def decode(self, ids: list[int]) -> str:
         return self.model.decode(ids)[1:]
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         """The ids of a text in which spaces are escaped."""
         units = self.units.findall(text)
         new = [unit for unit in dict.fromkeys(units) if unit not in self.seen]
         if len(self.seen) + len(new) > KEPT:
             self.seen.clear()
             new = list(dict.fromkeys(units))
-        self.seen.update(zip(new, self.model.encode(new, num_threads=1)))
-        found: list[int] = []
+        self.seen.update((unit, array("i", ids)) for unit, ids in zip(new, self.model.encode(new, num_threads=1)))
+        found = array("i")
         for unit in units:
             found += self.seen[unit]
-        return found
+        return np.frombuffer(found, np.int32) if found else np.zeros(0, np.int32)
 
     def chunks(self, text: str, chunk: int) -> list[tuple[int, str, str, bool]]:
         """Chunks as (number, body, the characters after it that a piece may reach, whether it begins a word)."""
@@ -173,6 +176,8 @@ class Coder:
 
     def matrix(self, body: str, beyond: str, fixed: bool) -> list[tuple[int, str, int, str]]:
         """Entries (enter, first piece, leave, last piece) of a chunk; places count from its start and its end."""
+        if fixed and not beyond:
+            return [(0, "", 0, "")]  # whole words: nothing to fit at either end
         entries = []
         for enter in range(1 if fixed else min(self.longest, len(body))):
             whole = self.cut(body[enter:] + beyond)
@@ -203,7 +208,7 @@ class Coder:
             now = {}
             for enter, first, leave, last in entries:
                 for (at, before) in reached[-1]:
-                    if at == enter and (not before or self.fits(before, first)):
+                    if at == enter and (not before or not first or self.fits(before, first)):
                         now[leave, last] = (enter, (at, before))
             reached.append(now)
         state = next(state for state in reached[-1] if state[0] == 0)
