@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import language, mixing, pieces, repeated_lines, simhash, vocabulary
+from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_lines, simhash, vocabulary
+from vitrine.session import shared_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -50,3 +53,24 @@ def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     return pieces.encode(table(spark, base, "documents"), model).select(
         "row.doc_id", F.size("ids").alias("n_tokens"), "ids", decoded("ids").eqNullSafe(F.col("row.text")).alias("exact")
     )
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to compressed web archives in the shared folder and list the records read back."""
+    path = f"{shared_dir(spark)}/vitrine/archives/{uuid.uuid4().hex}"
+    archives.write_archives(table(spark, base, "pages"), path)
+    return archives.read_archives(spark, path, payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page, without what surrounds it."""
+    return main_text.extract_main_text(table(spark, base, "pages")).select(
+        "row.page_id", "row.url", "text", F.length("text").cast("long").alias("n_chars")
+    )
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
+    return nearest.nearest(table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
