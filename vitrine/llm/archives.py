@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import some_rows
 from vitrine.session import checkpoint
 
 DICTIONARY_FRAME = 0x184D2A5D
@@ -80,9 +81,9 @@ def write_archives(
 
 def _dictionary(rows: DataFrame) -> bytes:
     """A dictionary from the starts of some pages; empty if there are too few to learn from."""
-    sample = rows.select("digest", F.substring("body", 1, SAMPLE_BYTES).alias("body")).orderBy("digest").limit(SAMPLE)
+    sample = some_rows(rows.select("digest", "body"), SAMPLE).select(F.substring("body", 1, SAMPLE_BYTES).alias("body"))
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r.body) for r in sample.collect()]).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(bytes(r.body) for r in sample.collect())).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrine.llm.rows import some_rows
 from vitrine.llm.vocabulary import SPACE, plain_pieces
 from vitrine.session import checkpoint
 
@@ -50,9 +51,8 @@ def fit(
     pieces is used.  Rows without a label or text don't count.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("lang")).dropna()
-    share = min(1.0, sample / max(rows.count(), 1))
     words = checkpoint(
-        rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+        some_rows(rows, sample)
         .select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
         .where("word <> ''")
         .groupBy("lang", "word")

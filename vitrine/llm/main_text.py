@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.boosting import BoostedTrees, train
 from vitrine.llm.page_tree import INLINE, Page, plain, read_page
+from vitrine.llm.rows import some_rows
 
 #: Words in class, id and role attributes, by what they usually mark.
 NAMES = {
@@ -49,8 +50,8 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", html_col: st
     Null and empty pages, and those without an article, have an empty text.
     Rows that repeat are read each.
     """
-    sample = pages.select(F.substring(html_col, 1, SAMPLE_CHARS).alias("html")).where("html <> ''")
-    texts = [r.html for r in sample.orderBy(F.xxhash64("html"), "html").limit(SAMPLE).collect()]
+    sample = some_rows(pages.select(F.substring(html_col, 1, SAMPLE_CHARS).alias("html")).where("html <> ''"), SAMPLE)
+    texts = sorted(r.html for r in sample.collect())
     model = pages.sparkSession.sparkContext.broadcast(fit([plain([re.sub("<[^>]*>", " ", t)]) for t in texts]))
 
     @F.pandas_udf("string")

@@ -22,11 +22,11 @@ from vitrine.llm.vectors import matrix, usable
 from vitrine.session import checkpoint
 
 #: Lines, the share of windows that makes a candidate, and standard deviations by which a near vector must pass it.
-LINES, SHARE, MARGIN = 64, 0.6, 1.7
-#: Half-widths of the windows, as shares of the distance of opposite vectors.
-WIDTHS = [0.5 * 1.15**i / 4 for i in range(20)]
+LINES, SHARE, MARGIN = 32, 0.4, 1.0
+#: Half-widths of the windows, in lengths of the longest vector.
+WIDTHS = [0.1, 0.3, 0.6, 0.7, 0.8, 0.9, 1, 1.2, 1.5, 2, 3]
 #: Vectors and queries compared in one task.
-BLOCK, QUERIES = 1 << 14, 1 << 9
+BLOCK, QUERIES = 1 << 16, 1 << 8
 
 
 def nearest(vectors: DataFrame, queries: Column, *, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -79,49 +79,53 @@ def _norm(vector: str) -> Column:
 def _search(stored: pd.DataFrame, asked: pd.DataFrame, k: int, longest: float) -> pd.DataFrame:
     """The best ``k`` vectors of one block for each query."""
     ids, data = stored["id"].to_numpy(np.int64), matrix(stored["vector"])
+    names, queries = asked["id"].to_numpy(np.int64), matrix(asked["vector"])
     lines = np.random.default_rng(0).normal(size=(LINES, data.shape[1] + 1))
     rest = np.sqrt(np.maximum(longest**2 - (data**2).sum(axis=1), 0))
     places = lines[:, :-1] @ data.T + lines[:, -1:] * rest
     order = np.argsort(places, axis=1)
     places = np.take_along_axis(places, order, axis=1)
-    order = order.astype(np.int32)
+    # queries as long as the longest vector: their order of inner products stays the same
+    sizes = np.sqrt((queries**2).sum(axis=1))
+    centres = lines[:, :-1] @ (queries * (longest / sizes)[:, None]).T
+    edges = [
+        np.array([np.searchsorted(line, np.stack([c - r, c + r])) for line, c in zip(places, centres)])
+        for r in [0, *(width * longest for width in WIDTHS)]
+    ]
+    rough = data.astype(np.float32)
     found = []
-    for query, vector in zip(asked["id"].to_numpy(np.int64), matrix(asked["vector"])):
-        # the query as long as the longest vector: its order of inner products stays the same
-        size = math.sqrt(vector @ vector)
-        at, scores = _collide(places, order, lines[:, :-1] @ (vector * (longest / size)), data, vector, k, longest, size)
-        own = ids[at] != query
-        at, scores = at[own], scores[own]
-        best = np.lexsort((ids[at], -scores))[:k]
-        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at[best]], "score": scores[best]}))
+    for i, (query, vector) in enumerate(zip(names, queries)):
+        scores = _collide([edge[:, :, i] for edge in edges], order, rough, vector, k, longest, sizes[i])
+        scores[ids == query] = -np.inf
+        at = np.flatnonzero(scores > -np.inf)
+        if len(at) > k:
+            least = np.partition(scores[at], -k)[-k]
+            at = at[scores[at] >= least - 1e-5 * longest * sizes[i]]
+        exact = (data[at] * vector).sum(axis=1)
+        best = np.lexsort((ids[at], -exact))[:k]
+        found.append(pd.DataFrame({"query_id": query, "vec_id": ids[at[best]], "score": exact[best]}))
     return pd.concat(found)
 
 
-def _collide(places, order, centre, data, vector, k, longest, size) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and inner products of the vectors that were compared with a query."""
-    n = len(data)
-    count, compared = np.zeros(n, np.int64), np.zeros(n, bool)
-    low = high = np.array([np.searchsorted(line, c) for line, c in zip(places, centre)])
-    scores = np.full(n, -np.inf)
-    for width in WIDTHS:
-        reach = 4 * longest * width
-        edges = [np.searchsorted(line, (c - reach, c + reach)) for line, c in zip(places, centre)]
-        new_low, new_high = np.array(edges).T
-        ring = [order[i, a:b] for i, (a, b) in enumerate(zip(new_low, low))] + [order[i, a:b] for i, (a, b) in enumerate(zip(high, new_high))]
-        count += np.bincount(np.concatenate(ring), minlength=n)
-        low, high = new_low, new_high
-        new = np.flatnonzero((count >= SHARE * LINES) & ~compared)
-        compared[new] = True
-        scores[new] = (data[new] * vector).sum(axis=1)
-        if compared.sum() > k:
-            kth = np.partition(scores, n - k - 1)[n - k - 1]  # one more than k, as the query may be among them
-            distance = math.sqrt(max(2 * longest**2 - 2 * kth * longest / size, 1e-12))
-            hit = math.erf(reach / distance / math.sqrt(2))
+def _collide(edges, order, rough, vector, k, longest, size) -> np.ndarray:
+    """Single-precision inner products of a query with the vectors that collide often enough; minus infinity elsewhere.
+
+    ``edges`` are the ends of its windows on every line, width by width.
+    """
+    n = len(rough)
+    vector = vector.astype(np.float32)
+    count, scores = np.zeros(n, np.int64), np.full(n, -np.inf, np.float32)
+    best = np.full(k + 1, -np.inf, np.float32)  # one more than k, as the query may be among them
+    for width, old, new in zip(WIDTHS, edges, edges[1:]):
+        rings = [order[i, a:b] for i, (a, b) in enumerate(zip(new[:, 0], old[:, 0]))]
+        rings += [order[i, a:b] for i, (a, b) in enumerate(zip(old[:, 1], new[:, 1]))]
+        count += np.bincount(np.concatenate(rings), minlength=n)
+        fresh = np.flatnonzero((count >= SHARE * LINES) & (scores == -np.inf))
+        scores[fresh] = found = rough.take(fresh, axis=0) @ vector
+        best = np.partition(np.concatenate([best, found[found > best.min()]]), -k - 1)[-k - 1 :]
+        if best.min() > -np.inf:
+            distance = math.sqrt(max(2 * longest**2 - 2 * float(best.min()) * longest / size, 1e-12))
+            hit = math.erf(width * longest / distance / math.sqrt(2))
             if LINES * hit - MARGIN * math.sqrt(LINES * hit * (1 - hit)) >= SHARE * LINES:
-                break
-    else:
-        new = np.flatnonzero(~compared)
-        scores[new] = (data[new] * vector).sum(axis=1)
-        compared[new] = True
-    at = np.flatnonzero(compared)
-    return at, scores[at]
+                return scores
+    return rough @ vector  # no width was enough

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_lines, simhash, vocabulary
+from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_lines, simhash, vector_duplicates, vocabulary
 from vitrine.session import shared_dir
 
 
@@ -74,3 +74,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors, by inner product, of every vector whose id is divisible by 20."""
     return nearest.nearest(table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Vectors of one label that are linked by a cosine of 0.98 or more, with the one to keep."""
+    return vector_duplicates.near_duplicate_vectors(table(spark, base, "embeddings"), least=0.98)

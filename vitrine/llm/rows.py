@@ -17,3 +17,9 @@ def packed(df: DataFrame) -> Column:
 def unpacked(columns: list[str], **changed: Column) -> list[Column]:
     """The columns of a packed ``row`` again; those in ``changed`` get the given value."""
     return [changed.get(name, F.col("row").getField(name)).alias(name) for name in columns]
+
+
+def some_rows(df: DataFrame, n: int) -> DataFrame:
+    """About ``n`` rows of ``df``, the same ones each time, chosen by a hash of all its columns."""
+    share = min(1.0, n / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(*df.columns, F.lit("some")), F.lit(1 << 30)) < share * (1 << 30))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components, local_roots
+from vitrine.llm.rows import some_rows
 from vitrine.session import checkpoint
 
 SHINGLE_SEED = 42
@@ -94,7 +95,7 @@ def close_pairs(prints: DataFrame, max_bits: int) -> DataFrame:
     """
     spark = prints.sparkSession
     name = prints.columns[0]
-    sample = np.array([r[0] for r in prints.orderBy(F.xxhash64(name), name).limit(TREE_SAMPLE).collect()], np.int64)
+    sample = np.array(sorted(r[0] for r in some_rows(prints, TREE_SAMPLE).collect()), np.int64)
     total = prints.count()
     tree = spark.sparkContext.broadcast(plant(sample.view(np.uint64), max(16, SHARD * len(sample) // max(total, 1))))
 
