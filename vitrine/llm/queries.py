@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_lines, simhash, vector_duplicates, vocabulary
+from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_bytes, repeated_lines, simhash, vector_duplicates, vocabulary
 from vitrine.session import shared_dir
 
 
@@ -79,3 +79,8 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Vectors of one label that are linked by a cosine of 0.98 or more, with the one to keep."""
     return vector_duplicates.near_duplicate_vectors(table(spark, base, "embeddings"), least=0.98)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings that an earlier one has."""
+    return repeated_bytes.remove_repeated_bytes(table(spark, base, "documents")).drop("spans")
