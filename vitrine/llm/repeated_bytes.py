@@ -25,7 +25,7 @@ from vitrine.session import checkpoint
 #: Bytes in a string, and in the buckets it is refined from.
 LENGTH, HALF = 50, 25
 #: Text bytes worked on at once, and representatives or strings that should go to one task.
-AT_ONCE, TASK = 1 << 21, 1 << 21
+AT_ONCE, TASK = 1 << 21, 1 << 19
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,7 +53,7 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     )
     covered = (
         texts.join(shared, "id")
-        .mapInPandas(lambda b: _strings(b, tasks), "task int, data binary")
+        .mapInPandas(lambda b: _strings(b, tasks), "task int, runs binary, data binary")
         .repartition(tasks, "task")
         .mapInPandas(_taken, "id long, data binary")
         .groupBy("id")
@@ -202,47 +202,78 @@ def _listed(blobs, *kinds) -> list[np.ndarray]:
 
 
 def _strings(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd.DataFrame]:
-    """The 50-byte strings with a shared representative, refined from two buckets.
+    """The 50-byte strings with a shared representative, refined from two buckets, as runs of neighbours.
 
     Of equal strings in one portion only those of the smallest id go on to be
-    compared; the others are already known to be taken, and pass through.
+    compared; the others are already known to be taken, and only their places
+    are passed on.
     """
     for data, row, offset, starts, batch in _joined(batches):
         known = buckets(data)
         least = representatives(known)
         part, inside = _places(starts, len(least))
         short = least >> np.uint64(24)
-        wanted = np.unique(np.concatenate([_listed(x, np.uint64)[0] for x in batch["shared"].iloc[np.unique(row)]]))
+        used, which = np.unique(row, return_inverse=True)
+        wanted = np.unique(np.concatenate([_listed(x, np.uint64)[0] for x in batch["shared"].iloc[used]]))
         spot = np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)
         at = np.flatnonzero(inside & (wanted[spot] == short))
         if not len(at):
             continue
-        whole = _mix(known[at], known[at + HALF])
-        ids = batch["id"].to_numpy(np.int64)[row[part[at]]]
-        used, which = np.unique(row, return_inverse=True)
-        body = np.array([_name(text) for text in batch["body"].iloc[used]], np.uint32)[which[part[at]]]
-        start = at - starts[part[at]] + offset[part[at]]
-        order = np.lexsort((ids, whole))
-        same = np.concatenate([[False], whole[order[1:]] == whole[order[:-1]]])
-        first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-        taken = np.zeros(len(at), bool)
-        taken[order] = ids[order] > ids[order[first]]
-        yield _dealt(whole, tasks, np.where(taken, np.uint64(0), whole), ids, body, start)
+        whole, least, part = _mix(known[at], known[at + HALF]), least[at], part[at]
+        ids = batch["id"].to_numpy(np.int64)[row[part]]
+        taken = _later(whole, ids)
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(at) > 1) | (np.diff(part) > 0) | (least[1:] != least[:-1]) | (taken[1:] != taken[:-1])
+        new = np.flatnonzero(new)
+        length = np.diff(new, append=len(at))
+        names = np.array([_name(text) for text in batch["body"].iloc[used]], np.uint32)
+        runs = [
+            ids[new], names[which[part[new]]], at[new] - starts[part[new]] + offset[part[new]],
+            length.astype(np.uint32), taken[new], least[new],
+        ]
+        task = (least[new] >> np.uint64(32)) % np.uint64(tasks)
+        order = np.argsort(task, kind="stable")
+        cuts = np.searchsorted(task[order], np.arange(tasks + 1))
+        ends = np.where(taken[new], 0, length)[order].cumsum()
+        open_ = np.flatnonzero(~taken)
+        strings = whole[open_][np.argsort(np.repeat(task, length)[open_], kind="stable")]
+        for t, (low, high) in enumerate(zip(cuts, cuts[1:])):
+            if high > low:
+                mine = strings[ends[low - 1] if low else 0 : ends[high - 1]]
+                parts = [_pack(*[c[order[low:high]] for c in runs]), _pack(mine.astype(np.uint32), (mine >> np.uint64(32)).astype(np.uint16))]
+                yield pd.DataFrame({"task": [t], "runs": parts[:1], "data": parts[1:]})
+
+
+def _later(strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether a smaller id has the same string."""
+    order = np.lexsort((ids, strings))
+    same = np.concatenate([[False], strings[order[1:]] == strings[order[:-1]]])
+    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
+    later = np.zeros(len(order), bool)
+    later[order] = ids[order] > ids[order[first]]
+    return later
 
 
 def _taken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document, the starts of strings that a smaller id has; a string 0 is known to be taken."""
-    blobs = [blob for batch in batches for blob in batch["data"]]
-    whole, ids, body, start = _unpack(blobs, np.uint64, np.int64, np.uint32, np.int64)
-    if not len(whole):
+    """For each document, the runs of strings that a smaller id has."""
+    blobs = [pair for batch in batches for pair in zip(batch["runs"], batch["data"])]
+    ids, names, start, length, taken, least = _unpack([b for b, _ in blobs], np.int64, np.uint32, np.int64, np.uint32, bool, np.uint64)
+    if not len(ids):
         return
-    order = np.lexsort((ids, whole))
-    same = np.concatenate([[False], whole[order[1:]] == whole[order[:-1]]])
-    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(order))))
-    taken = np.zeros(len(whole), bool)
-    taken[order] = ids[order] > ids[order[first]]
-    taken |= whole == 0
-    yield from _by_document(ids[taken], start[taken], body[taken])
+    low, high = _unpack([b for _, b in blobs], np.uint32, np.uint16)
+    open_, length = np.flatnonzero(~taken), length.astype(np.int64)
+    run = np.repeat(open_, length[open_])
+    string = _mix(least[run], low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32))
+    place = start[run] + np.arange(len(run)) - np.repeat(np.cumsum(length[open_]) - length[open_], length[open_])
+    later = np.flatnonzero(_later(string, ids[run]))
+    run, place = run[later], place[later]
+    new = np.flatnonzero((np.diff(run, prepend=-1) > 0) | (np.diff(place, prepend=-2) > 1))
+    known = np.flatnonzero(taken)
+    run_length = np.diff(new, append=len(run))
+    owner = np.concatenate([run[new], known])
+    yield from _by_document(
+        ids[owner], np.concatenate([place[new], start[known]]), np.concatenate([run_length, length[known]]).astype(np.uint32), names[owner]
+    )
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -250,12 +281,13 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
         for i, text, covered in zip(batch["id"], batch["body"], batch["covered"]):
-            start, body = _listed(covered, np.int64, np.uint32)
-            if len(start):
-                start = start[body == _name(text)]
-            start = np.unique(start)
-            new = np.flatnonzero(np.diff(start, prepend=-LENGTH - 1) > LENGTH)
-            spans = np.stack([start[new], np.append(start[new[1:] - 1], start[-1:]) + LENGTH], axis=1)
+            start, length, name = _listed(covered, np.int64, np.uint32, np.uint32)
+            mine = np.flatnonzero(name == _name(text)) if len(start) else []
+            order = np.argsort(start[mine], kind="stable")
+            start = start[mine][order]
+            end = np.maximum.accumulate(start + length[mine][order] + LENGTH - 1)
+            new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]])[: len(start)])
+            spans = np.stack([start[new], end[np.append(new[1:], len(end))[: len(new)] - 1]], axis=1)
             kept, at = hashlib.sha256(), 0
             for a, b in spans.tolist():
                 kept.update(text[at:a])
