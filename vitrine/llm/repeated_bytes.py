@@ -5,7 +5,8 @@ there.  A 50-byte string is the bucket of its start refined by the bucket 25
 bytes on; these bucket numbers are hashes, made the same way from buckets of
 16, 8, 4, 2 and 1 bytes.  Each 50-byte string is represented by the smallest of the
 26 buckets inside it.  Only strings whose representative occurs in several
-documents are refined and compared over the whole corpus.
+different texts are refined and compared over the whole corpus; exact copies
+are found by their hash alone.
 """
 
 from __future__ import annotations
@@ -43,6 +44,7 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
         F.coalesce(F.encode(F.col(text_col), "UTF-8"), F.lit(b"")).alias("body"),
     )
     size = texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    copied = checkpoint(_copies(texts))
     tasks = math.ceil(size * 2 / (HALF + 2) / TASK) or 1
     shared = checkpoint(
         texts.mapInPandas(lambda b: _representatives(b, tasks), "task int, data binary")
@@ -53,6 +55,7 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     )
     covered = (
         texts.join(shared, "id")
+        .join(copied, "id", "left")
         .mapInPandas(lambda b: _strings(b, tasks), "task int, runs binary, data binary")
         .repartition(tasks, "task")
         .mapInPandas(_taken, "id long, data binary")
@@ -62,12 +65,25 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     result = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<long>>"
     return (
         texts.join(checkpoint(covered), "id", "left")
+        .join(copied, "id", "left")
         .mapInPandas(_cut, result)
         .withColumn("id", F.when(F.col("id") < (1 << 63) - 1, F.col("id")))
         .withColumnRenamed("id", id_col)
     )
 
 
+def _copies(texts: DataFrame) -> DataFrame:
+    """``id, copies``: the hashes of those of its texts that a smaller id has too."""
+    named = texts.select("id", F.sha2("body", 256).alias("name"))
+    first = named.groupBy("name").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    copies = named.join(first.drop("last"), "name").where("id > first")
+    return copies.groupBy("id").agg(F.collect_set(F.unhex("name")).alias("copies"))
+
+
+def _is_copy(text: bytes, copies) -> bool:
+    return copies is not None and hashlib.sha256(text).digest() in {bytes(c) for c in copies}
+
+
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     mixed = (left * SPREAD) ^ right
     mixed ^= mixed >> np.uint64(29)
@@ -157,28 +173,26 @@ def _representatives(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd
         least = representatives(buckets(data))
         part, inside = _places(starts, len(least))
         new = inside & np.concatenate([[True], (least[1:] != least[:-1]) | (part[1:] != part[:-1]) | ~inside[:-1]])
-        least, ids = least[new], batch["id"].to_numpy(np.int64)[row[part[new]]]
+        least, owner = least[new], row[part[new]]
+        ids = batch["id"].to_numpy(np.int64)[owner]
+        used, which = np.unique(owner, return_inverse=True)
+        names = np.array([_name(text) for text in batch["body"].iloc[used]], np.uint32)[which]
         # 40 bits tell buckets apart well enough here: the strings themselves are compared later
-        yield _dealt(least, tasks, (least >> np.uint64(24)).astype(np.uint32), (least >> np.uint64(56)).astype(np.uint8), ids)
+        yield _dealt(least, tasks, (least >> np.uint64(24)).astype(np.uint32), (least >> np.uint64(56)).astype(np.uint8), ids, names)
 
 
 def _in_several(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document, its representatives that another one has too."""
-    blobs = [blob for batch in batches for blob in batch["data"]]
-    names, ids = [], []
-    for blob in blobs:
-        low, high, own = _unpack([blob], np.uint32, np.uint8, np.int64)
-        names.append(low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32))
-        ids.append(own)
-    if not blobs:
+    """For each document, its representatives that another text has too."""
+    low, high, ids, texts = _unpack([b for batch in batches for b in batch["data"]], np.uint32, np.uint8, np.int64, np.uint32)
+    if not len(ids):
         return
-    names, ids = np.concatenate(names), np.concatenate(ids)
-    order = np.lexsort((ids, names))
-    names, ids = names[order], ids[order]
-    first = np.flatnonzero(np.concatenate([[True], names[1:] != names[:-1]]))
-    last = np.concatenate([first[1:], [len(names)]]) - 1
-    several = np.repeat(ids[first] != ids[last], last - first + 1)
-    yield from _by_document(ids[several], names[several])
+    found = low.astype(np.uint64) | high.astype(np.uint64) << np.uint64(32)
+    order = np.lexsort((texts, found))
+    found, ids, texts = found[order], ids[order], texts[order]
+    first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+    last = np.concatenate([first[1:], [len(found)]]) - 1
+    several = np.repeat(texts[first] != texts[last], last - first + 1)
+    yield from _by_document(ids[several], found[several])
 
 
 def _by_document(ids: np.ndarray, *columns: np.ndarray) -> Iterator[pd.DataFrame]:
@@ -216,7 +230,8 @@ def _strings(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd.DataFra
         used, which = np.unique(row, return_inverse=True)
         wanted = np.unique(np.concatenate([_listed(x, np.uint64)[0] for x in batch["shared"].iloc[used]]))
         spot = np.minimum(np.searchsorted(wanted, short), len(wanted) - 1)
-        at = np.flatnonzero(inside & (wanted[spot] == short))
+        original = np.array([not _is_copy(b, c) for b, c in zip(batch["body"].iloc[used], batch["copies"].iloc[used])])
+        at = np.flatnonzero(inside & (wanted[spot] == short) & original[which][part])
         if not len(at):
             continue
         whole, least, part = _mix(known[at], known[at + HALF]), least[at], part[at]
@@ -280,7 +295,10 @@ def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Take the covered bytes out of each text."""
     for batch in batches:
         found = []
-        for i, text, covered in zip(batch["id"], batch["body"], batch["covered"]):
+        for i, text, covered, copies in zip(batch["id"], batch["body"], batch["covered"], batch["copies"]):
+            if len(text) >= LENGTH and _is_copy(text, copies):
+                found.append((i, len(text), len(text), 1, hashlib.sha256().hexdigest(), [[0, len(text)]]))
+                continue
             start, length, name = _listed(covered, np.int64, np.uint32, np.uint32)
             mine = np.flatnonzero(name == _name(text)) if len(start) else []
             order = np.argsort(start[mine], kind="stable")
