@@ -34,11 +34,11 @@ def staff(employees: DataFrame) -> DataFrame:
     return employees.dropDuplicates(["id"])
 
 
-def closure(employees: DataFrame, max_depth: int = 100) -> DataFrame:
+def closure(employees: DataFrame, max_depth: int | None = None) -> DataFrame:
     """Every direct and indirect boss: ``employee_id, ancestor_id, depth``.
 
     A manager id absent from the table is listed (it ends the walk).  Raises
-    ``HierarchyTooDeep`` when a walk is longer than ``max_depth`` steps
+    ``HierarchyTooDeep`` when a walk is longer than ``max_depth`` steps, if given,
     instead of returning partial rows.
 
     Round ``k`` joins each employee's ancestor exactly ``step = 2**k`` up
@@ -68,7 +68,7 @@ def closure(employees: DataFrame, max_depth: int = 100) -> DataFrame:
         deepest = seen["deepest"]
         if deepest is None:
             return known
-        if deepest > max_depth:
+        if max_depth is not None and deepest > max_depth:
             raise HierarchyTooDeep(f"a reporting chain is deeper than {max_depth} levels")
         parts.append(fresh)
         step *= 2

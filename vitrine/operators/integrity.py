@@ -123,8 +123,13 @@ def late_entry_profile(carts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def normalised_login(col: str = "p_uid") -> F.Column:
-    """A login compared without case or surrounding white space."""
-    return F.lower(F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", ""))
+    """A login compared without case or surrounding white space.
+
+    Each character is lowered by itself, so a letter's form doesn't depend on
+    its place in the word, and the dotted capital I becomes a plain i.
+    """
+    trimmed = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
+    return F.array_join(F.transform(F.split(F.replace(trimmed, F.lit("İ"), F.lit("i")), ""), F.lower), "")
 
 
 def duplicate_logins(users: DataFrame) -> DataFrame:
@@ -143,7 +148,7 @@ def postal_codes(addresses: DataFrame) -> DataFrame:
     raw = F.col("p_postalcode")
     no_spaces = F.regexp_replace(raw, " ", "")
     one_hyphen_less = F.regexp_replace(no_spaces, "^([^-]*)-", "$1")
-    readable = one_hyphen_less.rlike("^[0-9]{8}$")
+    readable = one_hyphen_less.rlike(r"^[0-9]{8}\z")
     missing = raw.isNull() | (F.trim(raw) == "")
     return addresses.select(
         F.col("PK").alias("address_id"),

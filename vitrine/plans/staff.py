@@ -14,7 +14,7 @@ def _employees(spark: SparkSession, base: str) -> DataFrame:
 
 def hierarchy_closure(spark: SparkSession, base: str) -> DataFrame:
     """Every direct and indirect boss of each employee with the levels between them."""
-    return ops.closure(_employees(spark, base))
+    return ops.closure(_employees(spark, base), max_depth=100)
 
 
 def nearest_qualifying_boss(spark: SparkSession, base: str) -> DataFrame:

@@ -29,28 +29,28 @@ def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
 def cart_entries_incremental_load(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned cart-line table kept from a stream of raw cart lines."""
     store, checkpoint = _dirs(spark, "entries_incremental", base)
-    lines = jobs.table_stream(spark, base, "cart_entries", files="cart_entries.parquet")
+    lines = jobs.table_stream(spark, base, "cart_entries")
     return jobs.load_entries_incrementally(spark, lines, store, checkpoint)
 
 
 def daily_report_stream(spark: SparkSession, base: str) -> DataFrame:
     """Daily abandonment report kept current from a stream of cart lines."""
     store, checkpoint = _dirs(spark, "daily_report_stream", base)
-    lines = jobs.table_stream(spark, base, "cart_entries", files="cart_entries.parquet")
+    lines = jobs.table_stream(spark, base, "cart_entries")
     return jobs.daily_report_from_stream(spark, lines, cleaned(spark, base, "carts"), store, checkpoint)
 
 
 def games_stream_standings(spark: SparkSession, base: str) -> DataFrame:
     """League standings kept current from a stream of match rows."""
     store, checkpoint = _dirs(spark, "games_stream", base)
-    games = jobs.table_stream(spark, base, "games", files="games.parquet")
+    games = jobs.table_stream(spark, base, "games")
     return jobs.standings_from_stream(spark, games, read_table(spark, base, "teams"), store, checkpoint)
 
 
 def commission_crossings_stream(spark: SparkSession, base: str) -> DataFrame:
     """Each seller's first payment reaching 1024, kept current from a payment stream."""
     store, checkpoint = _dirs(spark, "crossings_stream", base)
-    pays = jobs.table_stream(spark, base, "commissions", files="commissions.parquet")
+    pays = jobs.table_stream(spark, base, "commissions")
     return jobs.crossings_from_stream(spark, pays, store, checkpoint, THRESHOLD)
 
 

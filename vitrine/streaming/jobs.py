@@ -33,22 +33,19 @@ ENTRY_RULE = SHOP_RULES["cart_entries"]
 
 
 def table_stream(
-    spark: SparkSession, folder: str, table: str, files: str | None = None, max_files: int | None = None
+    spark: SparkSession, folder: str, table: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files of raw table ``table`` arriving in ``folder``.
+    """Stream the raw table ``table`` from ``folder``: files ``<table>*.parquet``, or folders of part files.
 
-    ``files`` is a file-name glob (default ``<table>*.parquet``); with
-    ``max_files`` each micro-batch takes at most that many new files, in
+    With ``max_files`` each micro-batch takes at most that many new files, in
     arrival order.  Rows carry their arrival position (file and row index),
     so versions with equal timestamps inside a micro-batch are decided as in
     the batch jobs; across micro-batches the later batch wins.
     """
-    reader = spark.readStream.schema(SCHEMAS[table]).option(
-        "pathGlobFilter", files or f"{table}*.parquet"
-    )
+    reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return with_arrival(reader.parquet(folder))
+    return with_arrival(reader.parquet(f"{folder}/{table}*.parque[t]"))
 
 
 def _run(writer, continuous: bool) -> StreamingQuery:
