@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import language, mixing, pieces, repeated_lines, simhash
+from vitrine.llm.rows import long_rows
 from vitrine.llm.vocabulary import model_path
 from vitrine.session import checkpoint
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Drop documents in no language: without text or letters, or as likely in another language as in the best."""
+    long_rows(spark)
     model = language.fit(docs, model_path())
     found = language.language_column(spark, model)(F.col("text"))
     return docs.where((found["lang"] != language.UNKNOWN) & (found["score"] >= 0.5))
@@ -50,6 +52,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Encode the texts; ``n_tokens`` counts the ids."""
+    long_rows(spark)
     return pieces.encode(docs, model_path()).select(
         "row.doc_id", "row.source", "row.lang", F.size("ids").alias("n_tokens"), "ids"
     )

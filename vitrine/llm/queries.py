@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_bytes, repeated_lines, simhash, vector_duplicates, vocabulary
+from vitrine.llm.rows import long_rows
 from vitrine.session import shared_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    long_rows(spark)
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: A word: a run of characters other than ASCII white space.
@@ -23,3 +23,8 @@ def some_rows(df: DataFrame, n: int) -> DataFrame:
     """About ``n`` rows of ``df``, the same ones each time, chosen by a hash of all its columns."""
     share = min(1.0, n / max(df.count(), 1))
     return df.where(F.pmod(F.xxhash64(*df.columns, F.lit("some")), F.lit(1 << 30)) < share * (1 << 30))
+
+
+def long_rows(spark: SparkSession) -> None:
+    """Pass fewer rows at a time to Python in this session: whole texts are long, and their ids longer."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1000)
