@@ -15,6 +15,9 @@ import uuid
 
 from pyspark.sql import Observation, SparkSession
 
+#: Spark setting: delete a query's shuffle files as soon as it ends, not when the driver next collects garbage.
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (set on local runs if unset).
@@ -72,7 +75,9 @@ def materialize(df, *metrics):
     The rows are written once as Parquet and read back, so they survive the
     loss of the executors that computed them (unlike a local checkpoint),
     the plan is computed a single time, and later joins see the real size
-    of the data when choosing their strategy.
+    of the data when choosing their strategy.  The shuffle files behind them
+    are deleted at once, so disk use follows the largest step of a job and
+    not the sum of all.
 
     ``metrics`` (aggregate columns) are computed while writing, through
     ``DataFrame.observe``, and returned as a dict beside the new frame.
@@ -81,6 +86,11 @@ def materialize(df, *metrics):
     path = f"{shared_dir(spark)}/vitrine/materialized/{uuid.uuid4().hex}"
     observation = Observation() if metrics else None
     written = df.observe(observation, *metrics) if metrics else df
-    written.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLES, "false")
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        written.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     found = observation.get if observation is not None else {}
     return spark.read.schema(df.schema).parquet(path), found
