@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.operators import hierarchy, integrity
+from vitrine.operators import export, hierarchy, integrity, payments
 from vitrine.plans import commissions, league, shop, streams
 
 
@@ -40,3 +40,29 @@ def test_postal_code_with_a_final_line_break(spark):
 def test_logins_are_lowered_letter_by_letter(spark):
     rows = spark.createDataFrame([("ΟΔΟΣ ",), ("οδοσ",), ("\tİX",), ("AB",), (None,)], "p_uid string")
     assert [r[0] for r in rows.select(integrity.normalised_login()).collect()] == ["οδοσ", "οδοσ", "ix", "ab", None]
+
+
+def test_running_totals_split_a_large_seller(spark):
+    rows = [(i, "buyer", "large" if i % 10 else "small", None if i % 7 else f"2024-01-{i % 28 + 1:02d}", float(i % 5)) for i in range(2000)]
+    raw = spark.createDataFrame(rows, "pagamento_id long, comprador string, vendedor string, dataPgto string, valor double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.pagamento_id: r.running_total for r in payments.payee_running_total(payments.payments(raw)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sums = {}
+    for i, _, seller, day, amount in sorted(rows, key=lambda r: (r[3] or "", r[0])):
+        sums[seller] = sums.get(seller, 0) + amount
+        assert found[i] == sums[seller]
+
+
+def test_compact_export_leaves_out_missing_values(spark):
+    cart = "PK long, createdTS timestamp_ntz, p_totalprice double, p_guid string, p_paymentmode double, p_statusinfo string, p_name string, p_code string"
+    carts = spark.createDataFrame([(1, None, 5.0, "g", None, "", None, "c"), (2, None, None, None, None, None, None, "d")], cart)
+    lines = spark.createDataFrame(
+        [(1, 1, 7.0, None, 2.5), (2, 1, None, None, None)], "PK long, p_order long, p_product double, p_quantity double, p_totalprice double"
+    )
+    first, second = export.cart_export(carts, lines, skip_nulls=True).orderBy("rank").collect()
+    assert first.line1.split("|")[0] == "1" and first.line1.split("|")[2:5] == ["g", "", "c"]
+    assert first.products_details.startswith("7|2.5") and first.products_details.endswith("\n")
+    assert (second.line1, second.products_details) == ("2|d", "")

@@ -327,3 +327,22 @@ def basket_size_profile(carts: DataFrame, entries: DataFrame) -> DataFrame:
             F.avg(F.coalesce("_lines", F.lit(0).cast("bigint"))).alias("avg_lines"),
         )
     )
+
+
+def recovery_rate(carts: DataFrame, hours: int = 168) -> DataFrame:
+    """Per month, the share of users with a cart that a later one follows within ``hours``.
+
+    Returns ``month, n_users, recovered_users, recovery_rate``.  Carts created
+    at the same moment count as one; carts without a user are left out.
+    """
+    moments = carts.where(F.col("p_user").isNotNull()).select("p_user", "createdTS").distinct()
+    following = F.lead("createdTS").over(Window.partitionBy("p_user").orderBy("createdTS"))
+    soon = following <= F.col("createdTS") + F.expr(f"INTERVAL {hours} HOURS")
+    return (
+        moments.select("p_user", month_text("createdTS").alias("month"), F.coalesce(soon, F.lit(False)).alias("_soon"))
+        .groupBy("month", "p_user")
+        .agg(F.max("_soon").alias("_soon"))
+        .groupBy("month")
+        .agg(F.count(F.lit(1)).alias("n_users"), F.count_if("_soon").alias("recovered_users"))
+        .withColumn("recovery_rate", F.col("recovered_users") / F.col("n_users"))
+    )

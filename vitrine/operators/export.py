@@ -18,19 +18,18 @@ from pyspark.sql import functions as F
 from vitrine.functions import blank_if_null, money, money_text, whole, whole_text
 from vitrine.session import checkpoint
 
-def _line_aggregates(entries: DataFrame) -> DataFrame:
+def _joined(fields: Sequence[Column], skip_nulls: bool) -> Column:
+    return F.concat_ws("|", *(fields if skip_nulls else [blank_if_null(c) for c in fields]))
+
+
+def _line_aggregates(entries: DataFrame, skip_nulls: bool = False) -> DataFrame:
     """Per ``p_order``: total quantity, line count and the lines in entry key order."""
     line = F.struct(
         F.col("PK").alias("_k"),
         whole("p_product").alias("product_id"),
         whole("p_quantity").alias("quantity"),
         money("p_totalprice").alias("total"),
-        F.concat_ws(
-            "|",
-            blank_if_null(whole_text("p_product")),
-            blank_if_null(whole_text("p_quantity")),
-            blank_if_null(money_text("p_totalprice")),
-        ).alias("text"),
+        _joined([whole_text("p_product"), whole_text("p_quantity"), money_text("p_totalprice")], skip_nulls).alias("text"),
     )
     return (
         entries.where(F.col("p_order").isNotNull())
@@ -65,9 +64,9 @@ def cart_rollup(carts: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
-def _records(carts: DataFrame, entries: DataFrame) -> DataFrame:
+def _records(carts: DataFrame, entries: DataFrame, skip_nulls: bool) -> DataFrame:
     """Export records of ``carts``: ``PK, p_totalprice, line1, products_details``."""
-    agg = _line_aggregates(entries)
+    agg = _line_aggregates(entries, skip_nulls)
     fields = [
         F.col("PK").cast("string"),
         F.date_format("createdTS", "yyyy-MM-dd HH:mm:ss"),
@@ -84,7 +83,7 @@ def _records(carts: DataFrame, entries: DataFrame) -> DataFrame:
     return carts.join(agg, carts["PK"] == agg["p_order"], "left").select(
         "PK",
         "p_totalprice",
-        F.concat_ws("|", *[blank_if_null(c) for c in fields]).alias("line1"),
+        _joined(fields, skip_nulls).alias("line1"),
         details.alias("products_details"),
     )
 
@@ -118,6 +117,7 @@ def cart_export(
     n: int = 50,
     order: str = "total",
     clean_lines: Callable[[DataFrame], DataFrame] | None = None,
+    skip_nulls: bool = False,
 ) -> DataFrame:
     """The top ``n`` carts as export records: ``rank, line1, products_details``.
 
@@ -126,6 +126,7 @@ def cart_export(
     line versions with ``clean_lines`` to clean only those lines.
     ``order="text"`` ranks by the line-detail text, as the shop's original
     export did, which needs the records of every cart.
+    With ``skip_nulls``, NULL values take up no field instead of an empty one.
     """
     if order == "total":
         by = [F.col("p_totalprice").desc_nulls_last(), F.col("PK").asc()]
@@ -135,12 +136,12 @@ def cart_export(
         else:
             wanted = entries.join(chosen.select(F.col("PK").alias("_cart")),
                                   F.col("p_order") == F.col("_cart"), "left_semi")
-        recs = _records(chosen, wanted)
+        recs = _records(chosen, wanted, skip_nulls)
     elif order == "text":
         by = [F.col("products_details").desc(), F.col("PK").asc()]
         if clean_lines is not None:
             entries = clean_lines(entries)
-        recs = _records(carts, entries)
+        recs = _records(carts, entries, skip_nulls)
     else:
         raise ValueError(f"order must be 'total' or 'text', not {order!r}")
     return _ranked(recs, by, n).select(

@@ -222,3 +222,40 @@ def salary_inversions(employees: DataFrame) -> DataFrame:
             (F.col("salario") - F.col("manager_salary")).alias("gap"),
         )
     )
+
+
+def span_outliers(employees: DataFrame, percentile: int = 95) -> DataFrame:
+    """Managers with more direct reports than ``percentile`` percent of all managers have.
+
+    Returns ``manager_id, direct_reports, span_limit, chain``; ``chain``
+    lists the manager's own bosses that are in the table, nearest first.
+    """
+    s = staff(employees)
+    ids = s.select(F.col("id").alias("manager_id"))
+    spans = (
+        s.where(F.col("lider_id").isNotNull())
+        .groupBy(F.col("lider_id").alias("manager_id"))
+        .agg(F.count(F.lit(1)).alias("direct_reports"))
+        .join(ids, "manager_id", "left_semi")
+    )
+    # one row per distinct span: few even for very many managers
+    sizes = spans.groupBy("direct_reports").agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(Window.orderBy("direct_reports"))
+    limit = (
+        sizes.select("direct_reports", upto.alias("_upto"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+        .where(F.col("_upto") * 100 >= F.col("_all") * percentile)
+        .agg(F.min("direct_reports"))
+    )
+    wide = checkpoint(spans.withColumn("span_limit", limit.scalar()).where("direct_reports > span_limit"))
+    chains = (
+        closure(employees)
+        .withColumnRenamed("employee_id", "manager_id")
+        .where(F.col("manager_id") != F.col("ancestor_id"))
+        .join(wide, "manager_id", "left_semi")
+        .join(ids.withColumnRenamed("manager_id", "ancestor_id"), "ancestor_id", "left_semi")
+        .groupBy("manager_id")
+        .agg(F.sort_array(F.collect_list(F.struct("depth", "ancestor_id")))["ancestor_id"].alias("chain"))
+    )
+    return wide.join(chains, "manager_id", "left").withColumn(
+        "chain", F.coalesce("chain", F.array().cast("array<bigint>"))
+    )

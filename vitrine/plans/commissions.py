@@ -50,6 +50,11 @@ def seller_payment_gaps(spark: SparkSession, base: str) -> DataFrame:
     return ops.payment_gaps(_payments(spark, base))
 
 
+def seller_statements(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly statement per seller with opening and closing balance."""
+    return ops.statements(ops.conform(read_table(spark, base, "commissions"))[0])
+
+
 # ------------------------------------------------------------ reference SQL
 # DuckDB SQL over the raw tables registered as views under their own names.
 
@@ -112,3 +117,13 @@ b AS (SELECT vendedor, gap_start, gap_end, (gap_end - gap_start)::INTEGER AS gap
 SELECT b.vendedor, b.gap_start, b.gap_end, b.gap_days, sum(d.n)::BIGINT AS payments_after
 FROM b JOIN d ON d.vendedor = b.vendedor AND d.paid_on >= b.gap_end GROUP BY ALL
 """
+
+SELLER_STATEMENTS_SQL = f"""
+WITH m AS (SELECT lower(regexp_replace(vendedor, '^\\s+|\\s+$', '', 'g')) AS seller, strftime(paid_on, '%Y-%m') AS month,
+                  count(*) AS n, sum(greatest(amount, 0)) AS paid, sum(least(amount, 0)) AS refunded
+           FROM ({PAYMENTS_SQL}) WHERE paid_on IS NOT NULL AND amount IS NOT NULL GROUP BY 1, 2),
+b AS (SELECT *, sum(paid + refunded) OVER (PARTITION BY seller ORDER BY month) AS closing FROM m)
+SELECT seller, month, n AS n_payments, (closing - paid - refunded)::DECIMAL(30,4) AS opening_balance,
+       paid::DECIMAL(30,4) AS paid, refunded::DECIMAL(30,4) AS refunded, closing::DECIMAL(30,4) AS closing_balance
+FROM b
+"""

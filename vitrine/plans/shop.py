@@ -15,7 +15,7 @@ from vitrine.operators import baskets
 from vitrine.operators import carts as ops
 from vitrine.operators import export
 from vitrine.operators.cleaning import clean_shop_table
-from vitrine.session import job_dir
+from vitrine.session import checkpoint, job_dir
 from vitrine.sources.catalog import write_text
 from vitrine.sources.tables import read_raw, read_table
 
@@ -183,20 +183,25 @@ def cart_export_text_order(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def export_abandoned_carts(spark: SparkSession, base: str, path: str, n: int = 50) -> DataFrame:
+def export_abandoned_carts(
+    spark: SparkSession, base: str, path: str, n: int = 50, skip_nulls: bool = False
+) -> DataFrame:
     """Write the text export of the ``n`` carts of highest total to ``path``.
 
     The file holds, per cart in rank order, its header line and one line per
-    cart line; an earlier export at ``path`` is replaced.  Returns the
-    records written.
+    cart line; an earlier export at ``path`` is replaced.  With
+    ``skip_nulls``, missing values leave no empty field.  Returns the records
+    written.
     """
-    records = export.cart_export(
+    chosen = export.cart_export(
         cleaned(spark, base, "carts"),
         read_raw(spark, base, "cart_entries"),
         n=n,
         order="total",
         clean_lines=lambda lines: clean_shop_table(lines, "cart_entries"),
+        skip_nulls=skip_nulls,
     )
+    records = checkpoint(chosen)
     write_text(export.export_text(records), path)
     return records
 
@@ -206,6 +211,17 @@ def abandoned_cart_export(spark: SparkSession, base: str) -> DataFrame:
     return export_abandoned_carts(spark, base, job_dir(spark, "abandoned_cart_export", base) + "/carts.txt")
 
 
+def cart_export_compact(spark: SparkSession, base: str) -> DataFrame:
+    """Export the 50 carts of highest total without empty fields."""
+    path = job_dir(spark, "cart_export_compact", base) + "/carts.txt"
+    return export_abandoned_carts(spark, base, path, skip_nulls=True)
+
+
+def cart_recovery_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Per month, the share of users who came back within 7 days of leaving a cart."""
+    return ops.recovery_rate(cleaned(spark, base, "carts"))
+
+
 def enriched_top_entries(spark: SparkSession, base: str) -> DataFrame:
     """The 50 lines of highest value with user, payment, site and postal data."""
     return export.enriched_top_entries(
@@ -466,3 +482,14 @@ SELECT strftime(c.createdTS, '%Y-%m') AS month, c.p_site AS site_id,
        avg(coalesce(l.lines, 0)) AS avg_lines
 FROM c LEFT JOIN l ON l.p_order = c.PK GROUP BY 1, 2, 3
 """
+
+CART_RECOVERY_RATE_SQL = f"""
+WITH c AS (SELECT * FROM ({CLEAN_CARTS_SQL}) WHERE p_user IS NOT NULL),
+r AS (SELECT strftime(createdTS, '%Y-%m') AS month, p_user,
+             EXISTS (SELECT 1 FROM c l WHERE l.p_user = c.p_user AND l.createdTS > c.createdTS
+                     AND l.createdTS <= c.createdTS + INTERVAL 168 HOURS) AS back
+      FROM c)
+SELECT month, count(DISTINCT p_user) AS n_users, count(DISTINCT p_user) FILTER (back) AS recovered_users,
+       count(DISTINCT p_user) FILTER (back) / count(DISTINCT p_user) AS recovery_rate
+FROM r GROUP BY 1
+"""

@@ -47,6 +47,11 @@ def manager_salary_inversions(spark: SparkSession, base: str) -> DataFrame:
     return ops.salary_inversions(_employees(spark, base))
 
 
+def manager_span_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """Managers with more direct reports than 95% of all managers, with their chain of bosses."""
+    return ops.span_outliers(_employees(spark, base))
+
+
 def qualifying_boss(spark: SparkSession, base: str) -> DataFrame:
     """For every employee, the smallest-id boss earning at least double."""
     return ops.smallest_id_qualifying_boss(_employees(spark, base))
@@ -125,3 +130,14 @@ SELECT e.id AS employee_id, m.id AS manager_id, e.salario AS salary, m.salario A
 FROM s e JOIN s m ON m.id = e.lider_id
 WHERE e.lider_id <> e.id AND e.salario IS NOT NULL AND m.salario IS NOT NULL AND e.salario > m.salario
 """
+
+MANAGER_SPAN_OUTLIERS_SQL = f"""{_WALK},
+d AS (SELECT lider_id AS manager_id, count(*) AS n FROM s WHERE lider_id IN (SELECT id FROM s) GROUP BY 1),
+l AS (SELECT min(n) AS span_limit FROM (SELECT n, count(*) OVER (ORDER BY n) AS upto, count(*) OVER () AS total FROM d)
+      WHERE upto * 100 >= total * 95)
+SELECT d.manager_id, d.n AS direct_reports, l.span_limit,
+       coalesce(list(cl.ancestor_id ORDER BY cl.depth) FILTER (cl.ancestor_id IS NOT NULL), []) AS chain
+FROM d JOIN l ON d.n > l.span_limit
+LEFT JOIN cl ON cl.employee_id = d.manager_id AND cl.ancestor_id <> d.manager_id AND cl.ancestor_id IN (SELECT id FROM s)
+GROUP BY 1, 2, 3
+"""
