@@ -33,13 +33,15 @@ def plan_mix(
     whole: bool = False,
     words_per_shard: int = 1 << 22,
     seed: int = 0,
+    keep: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Decide what the mix takes of each row of ``docs``.
 
     Sources in code point order (null last, a source of its own) have the
     ``weights``, repeated as needed, and share ``volume`` times all words.  No
     target exceeds ``most`` times its source; the excess goes to the others by
-    weight.  The result has one row per row of ``docs``: ``row`` (its columns),
+    weight.  The result has one row per row of ``docs``: ``row`` (its columns, or
+    only those in ``keep``, so that texts that nobody needs aren't shuffled),
     ``size`` (words; null texts: 0), ``source_size``, ``target``, ``taken``
     (words, repeats counted) and ``draws``, an array of (``shard``,
     ``order``, ``words``) with an element for each time the mix takes the row.
@@ -51,7 +53,7 @@ def plan_mix(
     """
     spot = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(BLOCKS * SLOTS)).cast("int")
     rows = docs.select(
-        packed(docs),
+        packed(docs) if keep is None else F.struct(*keep).alias("row"),
         F.col(source_col).alias("source"),
         spot.alias("spot"),
         F.xxhash64(id_col, text_col).alias("tie"),
