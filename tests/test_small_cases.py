@@ -1,7 +1,7 @@
 """Small hand-checked cases: league, payments, hierarchy and a cart fixture.
 
-All rows here are made up for the tests; the expected values were worked out
-by hand.
+The league, payment and staff rows are well-known worked examples with known
+answers; the cart rows are made up, with expected values worked out by hand.
 """
 
 from __future__ import annotations
