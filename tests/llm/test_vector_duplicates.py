@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from vitrine.llm import vector_duplicates
 from vitrine.llm.vector_duplicates import near_duplicate_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, label int, kept string"
@@ -46,3 +47,12 @@ def test_repeated_rows_and_empty_table(spark):
     got = sorted(tuple(r) for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect())
     assert got == [(3, 1, 3, True), (3, 1, 3, True), (4, 1, 3, False), (5, 0, 5, True)]
     assert near_duplicate_vectors(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_large_tight_group_is_one_component(spark, monkeypatch):
+    monkeypatch.setattr(vector_duplicates, "AUDIT", 0)  # the sample's own links would join the group
+    rng = np.random.default_rng(3)
+    data = rng.normal(size=32) + rng.normal(size=(1500, 32)) * 0.01
+    rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(data)]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(1499, 0)}

@@ -84,13 +84,13 @@ def _components(nodes: DataFrame, least: float) -> DataFrame:
     """``key, component`` of every vector with links."""
     data = nodes.select("key", "label", "vector")
     true = checkpoint(_audit(data, least))
-    pairs = checkpoint(_compare(_same_side(data), least))
+    pairs = checkpoint(_compare(_same_side(data), data, least))
     lists, links = _best(pairs, least, 0), pairs.where("link").select("a", "b")
     for turn in range(1, ROUNDS + 1):
         lists = checkpoint(lists)
         around = lists.union(lists.select("b", "a", "score")).select(F.col("a").alias("centre"), F.col("b").alias("key"))
         around = around.union(lists.select("a", "a")).distinct()
-        pairs = checkpoint(_compare(around.join(data.drop("label"), "key"), least))
+        pairs = checkpoint(_compare(around, data, least))
         links = checkpoint(links.union(pairs.where("link").select("a", "b")).distinct())
         lists = _best(lists.withColumn("link", F.lit(False)).union(pairs), least, turn)
         groups = connected_components(links)
@@ -102,7 +102,7 @@ def _components(nodes: DataFrame, least: float) -> DataFrame:
 
 
 def _same_side(data: DataFrame) -> DataFrame:
-    """``centre, key, vector``: vectors of one label on the same side of all planes of a set share a centre."""
+    """``centre, key``: vectors of one label on the same side of all planes of a set share a centre."""
     largest = data.groupBy("label").count().agg(F.max("count")).first()[0] or 1
     planes = max(0, math.ceil(math.log2(largest / SIDE)))
 
@@ -113,35 +113,42 @@ def _same_side(data: DataFrame) -> DataFrame:
                 for i in range(PLANES):
                     normals = np.random.default_rng(i).normal(size=(values.shape[1], planes))
                     side = (values @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
-                    yield same.assign(plane=i, side=side)
+                    yield same[["key", "label"]].assign(plane=i, side=side)
 
-    return data.mapInPandas(sides, "key long, label string, vector array<float>, plane int, side long").select(
-        F.xxhash64("label", "plane", "side").alias("centre"), "key", "vector"
+    return data.mapInPandas(sides, "key long, label string, plane int, side long").select(
+        F.xxhash64("label", "plane", "side").alias("centre"), "key"
     )
 
 
-def _compare(members: DataFrame, least: float) -> DataFrame:
-    """Compare the vectors around each centre (``centre, key, vector``).
+def _compare(places: DataFrame, data: DataFrame, least: float) -> DataFrame:
+    """Compare the vectors around each centre (``centre, key``).
 
     Returns each one's best partners, and links that join all that are linked.
-    Centres with very many vectors are split by hash.
+    Centres with very many vectors are cut into blocks, and every two blocks are compared.
     """
-    large = members.groupBy("centre").count().where(F.col("count") > TOGETHER).withColumnRenamed("centre", "of")
-    part = F.coalesce(F.pmod(F.xxhash64("key"), F.ceil(F.col("count") / TOGETHER)), F.lit(0))
+    places = checkpoint(places)
+    large = places.groupBy("centre").agg(F.ceil(F.count("*") / TOGETHER).alias("blocks")).where("blocks > 1")
+    others = F.explode(F.expr("filter(sequence(0, blocks - 1), other -> other <> block OR blocks = 1)"))
+    members = (
+        places.join(large.withColumnRenamed("centre", "of"), F.expr("centre = of"), "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")))
+        .select("centre", "key", "block", others.alias("other"))
+        .select("centre", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    )
     tasks = math.ceil(members.count() / TASK) or 1
 
     def pairs(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["centre", "part", "key"])
-        keys, places = rows["key"].to_numpy(np.int64), rows[["centre", "part"]].to_numpy(np.int64)
-        found = [_pairs(keys[low:high], part, least) for low, high, part in _runs(places, rows["vector"])]
+        rows = rows.sort_values(["centre", "low", "high", "key"])
+        keys, groups = rows["key"].to_numpy(np.int64), rows[["centre", "low", "high"]].to_numpy(np.int64)
+        found = [_pairs(keys[low:high], part, least) for low, high, part in _runs(groups, rows["vector"])]
         table = pd.DataFrame(np.concatenate([f[0] for f in found]), columns=["a", "b"])
         table["score"], table["link"] = np.concatenate([f[1] for f in found]), np.concatenate([f[2] for f in found])
         return table.sort_values(["link", "score"], ascending=False).drop_duplicates(["a", "b"])
 
     return (
-        members.join(large, F.col("centre") == F.col("of"), "left")
-        .select("centre", "key", "vector", part.alias("part"))
-        .groupBy(F.pmod(F.xxhash64("centre", "part"), F.lit(tasks)).alias("task"))
+        members.join(data.select("key", "vector"), "key")
+        .groupBy(F.pmod(F.xxhash64("centre", "low", "high"), F.lit(tasks)).alias("task"))
         .applyInPandas(lambda rows: pairs(rows), PAIR)
     )
 
