@@ -56,3 +56,16 @@ def test_large_tight_group_is_one_component(spark, monkeypatch):
     rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(data)]
     got = near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()
     assert {(r.n_links, r.component_id) for r in got} == {(1499, 0)}
+
+
+def test_small_labels_beside_a_large_one(spark, monkeypatch):
+    for name, value in {"AUDIT": 0, "SIDE": 16, "PLANES": 1}.items():
+        monkeypatch.setattr(vector_duplicates, name, value)
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(160, 32))
+    data = np.concatenate([base, base + rng.normal(size=(160, 32)) * 0.15, rng.normal(size=(4000, 32))])
+    rows = [(i, v.tolist(), i % 20 if i < 320 else 99, "x") for i, v in enumerate(data)]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    links, root = exact(rows)
+    assert sum(links[:320]) > 200
+    assert [(got[i].n_links, got[i].component_id) for i in range(320)] == list(zip(links[:320], root[:320]))

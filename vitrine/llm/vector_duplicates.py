@@ -102,21 +102,30 @@ def _components(nodes: DataFrame, least: float) -> DataFrame:
 
 
 def _same_side(data: DataFrame) -> DataFrame:
-    """``centre, key``: vectors of one label on the same side of all planes of a set share a centre."""
-    largest = data.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    planes = max(0, math.ceil(math.log2(largest / SIDE)))
+    """``centre, key``: vectors of one label on the same side of all planes of a set share a centre.
+
+    The number of planes follows the size of the label.  One more set of centres is
+    dealt at random, so that vectors that are alone between the planes have neighbours too.
+    """
+    planes = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / SIDE))).cast("int").alias("planes")
+    sized = data.join(data.groupBy(F.col("label").alias("of")).agg(planes), F.expr("label = of")).drop("of")
 
     def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for _, same in batch.groupby(batch["vector"].map(len)):
-                values = matrix(same["vector"])
+                values, planes = matrix(same["vector"]), same["planes"].to_numpy(np.int64)
                 for i in range(PLANES):
-                    normals = np.random.default_rng(i).normal(size=(values.shape[1], planes))
-                    side = (values @ normals > 0) @ (1 << np.arange(planes, dtype=np.int64))
-                    yield same[["key", "label"]].assign(plane=i, side=side)
+                    # one plane a row: labels with fewer planes have the first ones
+                    normals = np.random.default_rng(i).normal(size=(planes.max(), values.shape[1]))
+                    side = (values @ normals.T > 0) @ (1 << np.arange(planes.max(), dtype=np.int64))
+                    yield same[["key", "label"]].assign(plane=i, side=side & ((1 << planes) - 1))
 
-    return data.mapInPandas(sides, "key long, label string, plane int, side long").select(
-        F.xxhash64("label", "plane", "side").alias("centre"), "key"
+    dealt = F.expr("pmod(xxhash64(key, 'dealt'), shiftleft(1L, planes))")
+    return (
+        sized.where("planes > 0")
+        .mapInPandas(sides, "key long, label string, plane int, side long")
+        .union(sized.select("key", "label", F.lit(-1), dealt))
+        .select(F.xxhash64("label", "plane", "side").alias("centre"), "key")
     )
 
 
