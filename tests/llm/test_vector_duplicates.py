@@ -69,3 +69,16 @@ def test_small_labels_beside_a_large_one(spark, monkeypatch):
     links, root = exact(rows)
     assert sum(links[:320]) > 200
     assert [(got[i].n_links, got[i].component_id) for i in range(320)] == list(zip(links[:320], root[:320]))
+
+
+def test_large_group_does_not_hide_missed_pairs(spark, monkeypatch):
+    for name, value in {"SIDE": 4, "PLANES": 1, "LIST": 2, "PASSED": 1}.items():
+        monkeypatch.setattr(vector_duplicates, name, value)
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(300, 64))
+    group = rng.normal(size=64) + rng.normal(size=(500, 64)) * 0.01
+    data = np.concatenate([base, base + rng.normal(size=(300, 64)) * 0.15, group, rng.normal(size=(1500, 64))])
+    rows = [(i, v.tolist(), 1, "x") for i, v in enumerate(data)]
+    got = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, SCHEMA)).collect()}
+    links, _ = exact(rows)
+    assert sum(got[i].n_links for i in range(600)) >= 0.95 * sum(links[:600])

@@ -3,8 +3,9 @@
 Neighbour lists start from vectors on the same side of random planes.  In each
 round the neighbours of a vector, in both directions, are compared with each
 other, since neighbours of neighbours are likely neighbours.  A list that is
-full of links grows.  A sample compared with all vectors audits how many links
-were found; rounds go on until nearly all are.
+full of links grows, and new planes bring together pairs that the earlier ones
+cut apart.  A sample compared with all vectors audits how many links were
+found; rounds go on until nearly all are.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from vitrine.session import checkpoint
 LIST, PASSED, PLANES = 8, 4, 4
 #: Vectors on one side of all planes, vectors compared at once, and rows that go to one task.
 SIDE, TOGETHER, TASK = 64, 512, 20_000
-#: Vectors in the audit's sample, the share of their links to find, and the most rounds.
+#: Vectors in the audit's first sample, the share of their links to find, and the most rounds.
 AUDIT, RECALL, ROUNDS = 200, 0.98, 8
+#: Groups of linked vectors that the sample should meet; up to ``GROW`` times as many vectors are taken for it.
+GROUPS, GROW = 50, 16
 PAIR = "a long, b long, score double, link boolean"
 
 
@@ -83,29 +86,30 @@ def near_duplicate_vectors(
 def _components(nodes: DataFrame, least: float) -> DataFrame:
     """``key, component`` of every vector with links."""
     data = nodes.select("key", "label", "vector")
-    true = checkpoint(_audit(data, least))
-    pairs = checkpoint(_compare(_same_side(data), data, least))
-    lists, links = _best(pairs, least, 0), pairs.where("link").select("a", "b")
+    pairs = checkpoint(_compare(_same_side(data, 0), data, least))
+    lists, links, joined = _best(pairs, least, 0), pairs.where("link").select("a", "b"), -1
     for turn in range(1, ROUNDS + 1):
         lists = checkpoint(lists)
         around = lists.union(lists.select("b", "a", "score")).select(F.col("a").alias("centre"), F.col("b").alias("key"))
         around = around.union(lists.select("a", "a")).distinct()
-        pairs = checkpoint(_compare(around, data, least))
+        pairs = checkpoint(_compare(around.union(_same_side(data, turn)), data, least))
         links = checkpoint(links.union(pairs.where("link").select("a", "b")).distinct())
         lists = _best(lists.withColumn("link", F.lit(False)).union(pairs), least, turn)
-        groups = connected_components(links)
-        ends = [groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}")) for end in "ab"]
-        met = true.join(ends[0], "a", "left").join(ends[1], "b", "left").agg(F.avg(F.expr("int(coalesce(of_a = of_b, false))")))
-        if (met.first()[0] or 1.0) >= RECALL or not lists.take(1):
-            break
-    return checkpoint(connected_components(links.union(true.select("a", "b")))).withColumnRenamed("node", "key")
+        groups = checkpoint(connected_components(links)).withColumnRenamed("node", "key")
+        known, joined = joined, groups.where("key <> component").count()
+        true, recall = _audit(data, groups, least)
+        # without links in the sample, a round that joins hardly any more vectors is the last
+        if known >= RECALL * joined if recall is None else recall >= RECALL:
+            return checkpoint(connected_components(links.union(true))).withColumnRenamed("node", "key")
+    raise RuntimeError(f"less than {RECALL:.0%} of the links found in {ROUNDS} rounds (sample: {recall})")
 
 
-def _same_side(data: DataFrame) -> DataFrame:
+def _same_side(data: DataFrame, turn: int) -> DataFrame:
     """``centre, key``: vectors of one label on the same side of all planes of a set share a centre.
 
-    The number of planes follows the size of the label.  One more set of centres is
-    dealt at random, so that vectors that are alone between the planes have neighbours too.
+    The number of planes follows the size of the label, and each turn has its own planes.
+    The first turn has one more set of centres, dealt at random, so that vectors that are
+    alone between the planes have neighbours too.
     """
     planes = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / SIDE))).cast("int").alias("planes")
     sized = data.join(data.groupBy(F.col("label").alias("of")).agg(planes), F.expr("label = of")).drop("of")
@@ -116,17 +120,15 @@ def _same_side(data: DataFrame) -> DataFrame:
                 values, planes = matrix(same["vector"]), same["planes"].to_numpy(np.int64)
                 for i in range(PLANES):
                     # one plane a row: labels with fewer planes have the first ones
-                    normals = np.random.default_rng(i).normal(size=(planes.max(), values.shape[1]))
+                    normals = np.random.default_rng([turn, i]).normal(size=(planes.max(), values.shape[1]))
                     side = (values @ normals.T > 0) @ (1 << np.arange(planes.max(), dtype=np.int64))
                     yield same[["key", "label"]].assign(plane=i, side=side & ((1 << planes) - 1))
 
-    dealt = F.expr("pmod(xxhash64(key, 'dealt'), shiftleft(1L, planes))")
-    return (
-        sized.where("planes > 0")
-        .mapInPandas(sides, "key long, label string, plane int, side long")
-        .union(sized.select("key", "label", F.lit(-1), dealt))
-        .select(F.xxhash64("label", "plane", "side").alias("centre"), "key")
-    )
+    found = sized.where("planes > 0").mapInPandas(sides, "key long, label string, plane int, side long")
+    if turn == 0:
+        dealt = F.expr("pmod(xxhash64(key, 'dealt'), shiftleft(1L, planes))")
+        found = found.union(sized.select("key", "label", F.lit(-1), dealt))
+    return found.select(F.xxhash64("label", F.lit(turn), "plane", "side").alias("centre"), "key")
 
 
 def _compare(places: DataFrame, data: DataFrame, least: float) -> DataFrame:
@@ -202,22 +204,52 @@ def _best(pairs: DataFrame, least: float, turn: int) -> DataFrame:
     )
 
 
-def _audit(data: DataFrame, least: float) -> DataFrame:
-    """``a, b``: all links of a sample of bounded size, found by comparing it with every vector."""
-    sample = data.sparkSession.sparkContext.broadcast(some_rows(data, AUDIT).toPandas())
+def _audit(data: DataFrame, groups: DataFrame, least: float) -> tuple[DataFrame, float | None]:
+    """Compare a sample of bounded size with every vector.
+
+    Returns links (``a, b``) from each sampled vector to all components it is linked with,
+    and the share of its links that lie within its own: the mean over vectors or over groups,
+    whichever is lower, so that neither a large group nor many pairs hide the other.  The
+    share is None if the sample has no links.
+    """
+    placed = checkpoint(
+        data.join(groups, "key", "left").select("key", "label", "vector", F.coalesce("component", "key").alias("component"))
+    )
+    size = AUDIT
+    while True:
+        asked = placed.join(some_rows(placed.select("key"), size), "key")
+        links = checkpoint(_links_of(asked.toPandas(), placed, least))
+        each = links.groupBy("a").agg(F.sum("n").alias("n"), (F.sum(F.expr("if(own, n, 0)")) / F.sum("n")).alias("found"))
+        met = each.agg(
+            F.least(F.avg("found"), F.sum(F.col("found") / F.col("n")) / F.sum(1 / F.col("n"))).alias("recall"),
+            F.coalesce(F.sum(1 / F.col("n")), F.lit(0.0)).alias("groups"),
+        ).first()
+        if met["groups"] >= GROUPS or not 0 < size < GROW * AUDIT:
+            return links.select("a", "b"), met["recall"]
+        size *= 4
+
+
+def _links_of(asked: pd.DataFrame, placed: DataFrame, least: float) -> DataFrame:
+    """``a, b, own, n``: for each vector of ``asked`` its links by component, with one partner and their number."""
+    sample = placed.sparkSession.sparkContext.broadcast(asked)
 
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        asked = sample.value
+        by_label = dict(list(sample.value.groupby("label")))
         for batch in batches:
             for label, same in batch.groupby("label"):
-                mine = asked[asked["label"] == label]
-                if len(mine):
+                everyone = by_label.get(label, same[:0])
+                for low in range(0, len(everyone), TOGETHER):
+                    mine = everyone[low : low + TOGETHER]
                     one, two = (matrix(x["vector"]) for x in (mine, same))
                     one, two = (x / np.sqrt((x**2).sum(axis=1))[:, None] for x in (one, two))
                     i, j = np.nonzero(one @ two.T >= least)
-                    yield pd.DataFrame({"a": mine["key"].to_numpy()[i], "b": same["key"].to_numpy()[j]})
+                    found = pd.DataFrame({"a": mine["key"].to_numpy()[i], "b": same["key"].to_numpy()[j]})
+                    found["component"] = same["component"].to_numpy()[j]
+                    found["own"] = found["component"] == mine["component"].to_numpy()[i]
+                    found = found[found["a"] != found["b"]].groupby(["a", "component", "own"], as_index=False)
+                    yield found.agg(b=("b", "min"), n=("b", "size"))[["a", "b", "own", "n"]]
 
-    return data.mapInPandas(links, "a long, b long").where("a <> b")
+    return placed.mapInPandas(links, "a long, b long, own boolean, n long")
 
 
 def _count_links(nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
