@@ -48,3 +48,14 @@ def test_nulls_empty_texts_and_repeated_rows(spark):
     rows = [(None, None, None), (None, "", "a"), (3, " \n\n", "b"), (3, " \n\n", "c")]
     assert run(spark, rows) == {(i, r): t for i, t, r in rows}
     assert run(spark, []) == {}
+
+
+def test_common_line_inside_a_longer_run(spark):
+    rng = random.Random(7)
+    rows, expected = [], {}
+    for i in range(0, 90, 3):
+        common, before, after = line(rng, 30), line(rng, 15), line(rng, 15)
+        own = [line(rng, 40) for _ in range(3)]
+        rows += [(i, f"{own[0]}\n{common}", "a"), *((i + n, "\n".join([own[n], before, common, after]), "a") for n in (1, 2))]
+        expected |= {(i, "a"): rows[-3][1], (i + 1, "a"): f"{own[1]}\n{before}\n{after}", (i + 2, "a"): own[2]}
+    assert run(spark, rows) == expected

@@ -3,9 +3,9 @@
 From each line on, the lines up to ``GRAM`` words form a gram.  Of the grams
 that start within ``GRAM`` words of one another the one with the smallest hash
 is a fingerprint, so any repeated run of ``2 * GRAM`` words or more has the
-same fingerprint at each of its places.  Every place is compared with the
-first one only: neighbouring lines extend the match both ways, and the later
-run goes.
+same fingerprint at each of its places.  The lines before and after it, one
+more at a time, are its contexts.  A place loses the lines of every context
+that has an earlier place, so it need not be compared with all of them.
 """
 
 from __future__ import annotations
@@ -64,30 +64,24 @@ def _without(text: Column) -> Column:
 def removed_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, body, runs`` for the documents that lose lines: the text's hash and its (first, last) line numbers."""
     prints = checkpoint(_fingerprints(_lines(docs, id_col, text_col)))
-    place = F.struct("id", "body", "line")
-    first = checkpoint(
-        prints.groupBy("gram")
-        .agg(F.min_by(F.struct("id", "body", "line", "before", "after"), place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
+    repeated = prints.groupBy("gram").count().where("count > 1")
+    spans = checkpoint(
+        prints.join(repeated, "gram", "leftsemi")
+        .select("id", "body", "line", "gram", F.explode(_contexts()).alias("of"))
+        .select("id", "body", "line", "gram", "of.*")
     )
+    place = F.struct("id", "body", "line")
+    earliest = spans.groupBy("gram", "context").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
     matched = (
-        prints.join(first, "gram")
-        .where(~place.eqNullSafe(F.struct("first.id", "first.body", "first.line")))
-        .withColumns({"up": _same("before", "first.before"), "down": _same("after", "first.after")})
-        .where("down > 0")
-        .select(
-            "id",
-            "body",
-            F.coalesce(F.get("before", F.col("up") - 1).getField("line"), "line").alias("first"),
-            F.get("after", F.col("down") - 1).getField("line").alias("last"),
-        )
+        spans.join(earliest, ["gram", "context"])
+        .where(~place.eqNullSafe(F.col("earliest")))
+        .groupBy("id", "body", "line")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
     )
     by_place = Window.partitionBy("id", "body").orderBy("first", "last")
     reached = F.max("last").over(by_place.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        matched.distinct()
-        .withColumn("new", F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1)))
+        matched.withColumn("new", F.coalesce((F.col("first") > reached + 1).cast("int"), F.lit(1)))
         .withColumn("run", F.sum("new").over(by_place))
         .groupBy("id", "body", "run")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -113,7 +107,7 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:
-    """The picked grams, each with the lines around it (nearest first, the gram's first line in ``after``)."""
+    """The picked grams, each with the lines around it (nearest first, the gram's ``own`` lines first in ``after``)."""
     in_text = Window.partitionBy("id", "body").orderBy("start")
     ahead, behind = in_text.rangeBetween(0, GRAM - 1), in_text.rangeBetween(1 - GRAM, 0)
     near = F.struct("line", "hash", "start")
@@ -122,6 +116,7 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
             "gram",
             F.when(F.sum("words").over(ahead) >= GRAM, F.xxhash64(F.collect_list("hash").over(ahead))),
         )
+        .withColumn("own", F.count("*").over(ahead).cast("int"))
         .withColumn("least", F.min("gram").over(ahead))
         .withColumn("picked", F.max("least").over(behind) == F.col("gram"))
         .withColumn("before", F.collect_list(near).over(in_text.rangeBetween(-2 * GRAM, -1)))
@@ -134,12 +129,23 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
             "body",
             "line",
             "gram",
+            "own",
             *[F.transform(c, lambda x: F.struct(x["line"], x["hash"])).alias(c) for c in ("before", "after")],
         )
     )
 
 
-def _same(own: str, other: str) -> Column:
-    """How many elements agree before the first that differs."""
-    agree = F.zip_with(own, other, lambda a, b: F.coalesce(a["hash"] == b["hash"], F.lit(False)))
-    return F.coalesce(F.nullif(F.array_position(agree, F.lit(False)), F.lit(0)) - 1, F.size(agree)).cast("int")
+def _contexts() -> Column:
+    """``context, first, last``: a hash of the gram with 0, 1, 2, ... lines after it, or 1, 2, ... before, and their line numbers."""
+
+    def longer(side: str) -> Column:
+        return F.transform(
+            side,
+            lambda x, i: F.struct(
+                F.xxhash64(F.lit(side), F.slice(F.col(side).getField("hash"), F.lit(1), i + 1)).alias("context"),
+                (x["line"] if side == "before" else F.col("line")).alias("first"),
+                (x["line"] if side == "after" else F.col("line")).alias("last"),
+            ),
+        )
+
+    return F.concat(F.slice(longer("after"), F.col("own"), F.size("after")), longer("before"))
