@@ -6,8 +6,9 @@ cut anywhere.  Each chunk yields a matrix over its border states: from the
 place where its first piece may begin to the place where the first piece of
 the next chunk may, with the pieces that meet there.  An entry weighs 0 if the
 pieces fit and minus infinity (it is left out) if not, and matrices combine by
-maximum and sum in any grouping.  Only one path through all of them remains;
-it fixes both ends of every chunk, which are then encoded on their own.
+maximum and sum.  One task per text goes through them from left to right.  Only
+one path through all of them remains; it fixes both ends of every chunk, which
+are then encoded on their own.
 """
 
 from __future__ import annotations
