@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import archives, language, main_text, mixing, nearest, pieces, repeated_bytes, repeated_lines, simhash, vector_duplicates, vocabulary
+from vitrine.llm import (
+    archives,
+    codes,
+    language,
+    main_text,
+    mixing,
+    nearest,
+    pieces,
+    repeated_bytes,
+    repeated_lines,
+    simhash,
+    top_scores,
+    vector_duplicates,
+    vocabulary,
+)
 from vitrine.llm.rows import long_rows
-from vitrine.session import shared_dir
+from vitrine.session import checkpoint, shared_dir
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -86,3 +101,24 @@ def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
 def documents_without_repeated_bytes(spark: SparkSession, base: str) -> DataFrame:
     """What is left of each document without the 50-byte strings that an earlier one has."""
     return repeated_bytes.remove_repeated_bytes(table(spark, base, "documents")).drop("spans")
+
+
+def vector_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector as the numbers of 16 codebook entries in hexadecimal, with its error and that of its label."""
+    found, books = codes.compress(table(spark, base, "embeddings"), parts=16, entries=64, rounds=2, scale=256)
+    digest = hashlib.sha256(",".join(str(x) for book in books for x in book.ravel()).encode()).hexdigest()
+    coded = checkpoint(found.select(
+        "row.vec_id",
+        F.lower(F.array_join(F.transform("code", lambda x: F.lpad(F.hex(x), 2, "0")), "")).alias("code"),
+        "error",
+        "row.label",
+    ))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def highest_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The 10 vectors with the largest whole-number inner product for every vector whose id is divisible by 100."""
+    return top_scores.top_scores(table(spark, base, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
