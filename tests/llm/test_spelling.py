@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitrine.llm import spelling
-from vitrine.llm.spelling import letter_runs, spelling_variants
+from vitrine.llm.spelling import letter_runs, lower_ascii, spelling_variants
 
 
 def near(a, b):
@@ -60,6 +61,8 @@ def test_no_words(spark):
 def test_letter_runs(spark):
     texts = ["Straße NAÏVE x1yz", None, "", "!?", "ab cd-EFG"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string")
-    assert [r[0] for r in rows.select(letter_runs("text", 2)).collect()] == [["straße", "naÏve", "yz"], [], [], [], ["ab", "cd", "efg"]]
+    assert [r[0] for r in rows.select(letter_runs("text", 2)).collect()] == [["Straße", "NAÏVE", "yz"], [], [], [], ["ab", "cd", "EFG"]]
+    words = spark.createDataFrame([("NAÏVE",), ("naïve",), ("É",), ("",), (None,)], "word string")
+    assert [r[0] for r in words.select(lower_ascii(F.col("word"))).collect()] == ["naÏve", "naïve", "É", "", None]
     long = "word " * 300_000
     assert spark.createDataFrame([(long,)], "text string").select(letter_runs("text", 3)).first()[0] == ["word"] * 300_000

@@ -3,8 +3,8 @@
 Two words are one edit apart if what they share at their beginnings and at
 their ends covers all but one character of the longer one.  So they share at
 least half of it on one side, and only words that agree in such a half are
-compared: in tiles, as matrices of code points, every word of a tile with
-every other.  A half that very many words share is cut into several tiles,
+compared: in tiles, sorted by that half, blocks of words meet as matrices of
+code points.  A half that very many words share is cut into several parts,
 each pair of which is compared once.
 """
 
@@ -21,21 +21,22 @@ from vitrine.session import checkpoint, materialize
 
 #: Words in one tile, about.
 TILE = 2048
-#: Rows of a tile compared at a time.
+#: Words of a tile compared at a time.
 ROWS = 256
 
 
 def letter_runs(text: Column | str, least: int = 1) -> Column:
-    """The maximal runs of Latin letters of a text that have at least ``least`` letters, A-Z in lower case.
-
-    A null text has none.
-    """
-    lower = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    """The maximal runs of Latin letters of a text that have at least ``least`` letters; none if it is null."""
     return F.coalesce(
-        F.regexp_extract_all(lower, F.lit(rf"[a-zÀ-ÿ]{{{least},}}"), F.lit(0)), F.array().cast("array<string>")
+        F.regexp_extract_all(text, F.lit(rf"[A-Za-zÀ-ÿ]{{{least},}}"), F.lit(0)), F.array().cast("array<string>")
     )
 
 
+def lower_ascii(word: Column) -> Column:
+    """A word with A-Z in lower case and everything else as it is."""
+    return F.when(F.lower(word) == word, word).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+
+
 def spelling_variants(words: DataFrame, *, least_length: int = 7, least_count: int = 2, ratio: int = 10) -> DataFrame:
     """``word, form, root, n, n_near, form_n`` for every distinct word of the column ``word``.
 
@@ -56,7 +57,7 @@ def spelling_variants(words: DataFrame, *, least_length: int = 7, least_count: i
     )
     best = (
         _tiles(counted, found["words"])
-        .groupBy("tile", "first", "second")
+        .groupBy("longer", "tail", "tile", "first", "second")
         .applyInPandas(_compare, "word string, n_near long, near_n long, near string")
         .groupBy("word")
         .agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("order"), "near")).alias("best"))
@@ -96,55 +97,54 @@ def _tiles(counted: DataFrame, words: int) -> DataFrame:
         .withColumn("parts", F.coalesce("parts", F.lit(1)))
         .withColumns({"part": part, "other": F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))})
         .select(
-            F.pmod(F.xxhash64(*group), F.lit(4 * words // TILE + 1)).alias("tile"),
+            F.pmod(F.xxhash64(*group), F.lit(words // (4 * TILE) + 1)).alias("tile"),
             F.least("part", "other").alias("first"),
             F.greatest("part", "other").alias("second"),
-            "part", "word", "n", "longer", "tail",
+            "part", "word", "n", *group,
         )
     )
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """For each word of a tile: how many near words it has there, and the most frequent of them."""
-    found = [pd.DataFrame({"word": [], "n_near": [], "near_n": [], "near": []})]
-    for (longer, tail), same in rows.groupby(["longer", "tail"]):
-        same = same.sort_values(["n", "word"], ascending=[False, True])  # the first near word is the best one
-        if (same["first"] == same["second"]).all():
-            sides = [(same, same)]
-        else:
-            left, right = same[same["part"] == same["first"]], same[same["part"] == same["second"]]
-            sides = [(left, right), (right, left)]
-        for own, other in sides:
-            others, ends = _points(other["word"], longer)
-            for at in range(0, len(own), ROWS):
-                some = own.iloc[at : at + ROWS]
-                starts, tails = _points(some["word"], longer)
-                before = _shared(starts, others)
-                near = (before + _shared(tails, ends) >= longer - 1) & (before < longer)
-                # each pair counts on one side only, and pairs of two shorter words under their own length
-                near &= (before < longer // 2) if tail else (before >= longer // 2)
-                near &= (starts[:, -1:] != 0) | (others[:, -1] != 0)
-                has = np.flatnonzero(near.any(axis=1))
-                first = near[has].argmax(axis=1)
-                found.append(pd.DataFrame({
-                    "word": some["word"].to_numpy()[has],
-                    "n_near": near[has].sum(axis=1),
-                    "near_n": other["n"].to_numpy()[first],
-                    "near": other["word"].to_numpy()[first],
-                }))
-    return pd.concat(found)
-
-
-def _points(words: pd.Series, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words as rows of code points, padded with zeros: from the front, and from the back."""
-    table = lambda rows: np.array(rows, f"U{width}").view(np.uint32).reshape(len(rows), width)
-    return table(words.tolist()), table([word[::-1] for word in words])
+    longer, tail = int(rows["longer"].iloc[0]), bool(rows["tail"].iloc[0])
+    rows = rows.sort_values(["n", "word"], ascending=[False, True])
+    rows["order"] = np.arange(len(rows))  # the lowest near word is the best one
+    rows = rows.sort_values("half")
+    words, halves, n, order, part = (rows[name].to_numpy() for name in ("word", "half", "n", "order", "part"))
+    place = np.argsort(order)
+    starts, ends = _points(words, longer), _points([word[::-1] for word in words], longer)
+    whole = starts[:, -1] != 0
+    first, second = rows["first"].iloc[0], rows["second"].iloc[0]
+    sides = [(slice(None), slice(None))] if first == second else [(part == first, part == second), (part == second, part == first)]
+    found = []
+    for own, other in sides:
+        own, other = np.arange(len(rows))[own], np.arange(len(rows))[other]
+        for at in range(0, len(own), ROWS):
+            some = own[at : at + ROWS]
+            reach = other[np.searchsorted(halves[other], halves[some[0]]) : np.searchsorted(halves[other], halves[some[-1]], "right")]
+            before = _shared(starts[some], starts[reach])
+            near = (before + _shared(ends[some], ends[reach]) >= longer - 1) & (before < longer)
+            # each pair counts on one side only, and pairs of two shorter words under their own length
+            near &= (before < longer // 2) if tail else (before >= longer // 2)
+            near &= whole[some][:, None] | whole[reach]
+            has = np.flatnonzero(near.any(axis=1))
+            if len(has):
+                best = place[np.where(near[has], order[reach], len(rows)).min(axis=1)]
+                found.append((words[some[has]], near[has].sum(axis=1), n[best], words[best]))
+    columns = map(np.concatenate, zip(*found)) if found else [[]] * 4
+    return pd.DataFrame({name: pd.Series(x, dtype=object) for name, x in zip(("word", "n_near", "near_n", "near"), columns)})
+
+
+def _points(words: np.ndarray | list[str], width: int) -> np.ndarray:
+    """Words as rows of code points, padded with zeros at the end."""
+    return np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width)
 
 
 def _shared(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """How many leading columns each row of ``left`` has in common with each row of ``right``."""
     same = np.ones((len(left), len(right)), bool)
-    length = np.zeros(same.shape, np.int32)
+    length = np.zeros(same.shape, np.int16)
     for a, b in zip(left.T, right.T):
         same &= a[:, None] == b
         length += same
