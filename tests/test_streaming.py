@@ -12,11 +12,14 @@ import os
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows
+from tests.conftest import duck
 from vitrine.operators import carts as cart_ops
 from vitrine.operators import league, payments
 from vitrine.operators.cleaning import clean_shop_table
-from vitrine.sources.tables import read_table
+from vitrine.plans.streams import CART_REMINDERS_STREAM_SQL
+from vitrine.sources.tables import SCHEMAS, read_table
 from vitrine.streaming import jobs
+from vitrine.streaming.visits import cart_visits_from_stream, merged_visits
 
 
 def split_files(src_dir: str, table: str, out_dir: str, parts: int, reverse: bool = False) -> list[str]:
@@ -137,3 +140,35 @@ def test_repeated_compaction_is_safe(spark, scratch):
     log.write(spark.createDataFrame([(1, 9, 0), (3, 30, 5)], schema), 2)  # an older version arrives late
     assert sorted(map(tuple, log.latest(spark).collect())) == [(1, 11, 2), (2, 20, 1), (3, 30, 5)]
     assert sorted(map(tuple, log.latest(spark, before_batch=2).collect())) == [(1, 11, 2), (2, 20, 1)]
+
+
+def test_cart_visits_are_corrected_by_late_lines(spark, tables_dir, scratch):
+    def run(stream, store, ckpt):
+        return cart_visits_from_stream(spark, stream, store, ckpt, compact_every=3)
+
+    # reversed arrival: most visits grow backwards, and some are joined
+    base, got = staged_run(spark, tables_dir, scratch, "cart_entries", run, reverse=True)
+    want = duck(base).execute(CART_REMINDERS_STREAM_SQL).fetchall()
+    assert_same_rows(got, want, "cart visits")
+
+
+def test_visits_join_only_below_the_quiet_time():
+    spans = [(50, 50, frozenset("c")), (0, 10, frozenset("a")), (20, 20, frozenset("b"))]
+    assert merged_visits(spans, 10) == [(0, 10, {"a"}), (20, 20, {"b"}), (50, 50, {"c"})]
+    assert merged_visits(spans, 11) == [(0, 20, {"a", "b"}), (50, 50, {"c"})]
+    late = merged_visits(merged_visits(spans, 11) + [(35, 35, frozenset("a"))], 16)
+    assert late == [(0, 50, {"a", "b", "c"})]
+
+
+def test_renamed_team_keeps_its_points(spark, scratch):
+    # made-up matches: the team is renamed between two runs
+    schema = SCHEMAS["games"]
+    first = spark.createDataFrame([(1, 1, 2, 3, 0, None)], schema)
+    second = spark.createDataFrame([(2, 2, 1, 1, 1, None)], schema)
+    first.coalesce(1).write.parquet(f"{scratch}/in/games_0.parquet")
+    run = lambda teams: jobs.standings_from_stream(
+        spark, jobs.table_stream(spark, f"{scratch}/in", "games"), spark.createDataFrame(teams, "Time_id long, Time_nome string"), f"{scratch}/s", f"{scratch}/c"
+    ).collect()
+    assert [tuple(r) for r in run([(1, "Old"), (2, "B")])] == [(1, "Old", 3), (2, "B", 0)]
+    second.coalesce(1).write.parquet(f"{scratch}/in/games_1.parquet")
+    assert [tuple(r) for r in run([(1, "New"), (2, "B")])] == [(1, "New", 4), (2, "B", 1)]

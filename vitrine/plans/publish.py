@@ -17,8 +17,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import baskets, carts, hierarchy, league, payments
-from vitrine.operators.cleaning import SHOP_RULES, clean, stamp
+from vitrine.operators import baskets, carts, hierarchy, league, mart, payments, remarketing
+from vitrine.operators.cleaning import SHOP_RULES, TIMESTAMPED, clean, clean_shop_table, stamp
+from vitrine.operators.history import version_history
 from vitrine.plans.commissions import MAX_PAYMENTS, THRESHOLD, THRESHOLD_RUNNING_PAYEES_SQL
 from vitrine.plans.league import LEAGUE_STANDINGS_SQL
 from vitrine.plans.shop import (
@@ -191,6 +192,77 @@ def abandoned_cart_gold_reports(spark: SparkSession, base: str) -> DataFrame:
     return publish_gold_reports(spark, location=root + "/gold.db")
 
 
+def publish_cart_history(
+    spark: SparkSession, base: str, table: str = "silver.cart_history", location: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Replace ``table`` by every version of every cart and the period in which it was valid."""
+    ensure_namespace(spark, table.rsplit(".", 1)[0], location)
+    history = version_history(read_table(spark, base, "carts"), "PK", "modifiedTS", required=TIMESTAMPED)
+    save_table(history, table, True, format)
+    return spark.table(table)
+
+
+def cart_history_load(spark: SparkSession, base: str) -> DataFrame:
+    """Load the history of all carts into the ``silver`` namespace."""
+    return publish_cart_history(spark, base, location=job_dir(spark, "warehouse", base) + "/silver.db")
+
+
+#: Dimension tables of the mart: the raw table, its key and the key's name in the mart.
+MART_DIMENSIONS = {
+    "users": ("shop_users", "PK", "user_id"),
+    "addresses": ("addresses", "PK", "address_id"),
+    "regions": ("state_regions", "PK", "region_id"),
+    "payment_modes": ("payment_modes", "PK", "payment_mode_id"),
+    "sites": ("sites", "ITEMPK", "site_id"),
+}
+
+
+def publish_cart_mart(
+    spark: SparkSession, base: str, namespace: str = "mart", location: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Replace the reporting mart: five dimension tables and ``cart_lines``, the facts that point to them.
+
+    The facts are resolved against the dimensions as they were written, so
+    every key is found there.
+    """
+    ensure_namespace(spark, namespace, location)
+
+    def cleaned(name: str) -> DataFrame:
+        return clean_shop_table(read_raw(spark, base, name), name)
+
+    def publish_one(name: str) -> None:
+        source, key, member = MART_DIMENSIONS[name]
+        save_table(mart.dimension(cleaned(source), key, member), f"{namespace}.{name}", True, format)
+
+    run_concurrently(publish_one, MART_DIMENSIONS)
+    dimensions = [spark.table(f"{namespace}.{name}") for name in MART_DIMENSIONS]
+    facts = mart.cart_line_facts(cleaned("carts"), cleaned("cart_entries"), cleaned("payment_infos"), *dimensions)
+    save_table(facts, f"{namespace}.cart_lines", True, format)
+    return spark.table(f"{namespace}.cart_lines")
+
+
+def cart_mart_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the mart of abandoned cart lines and return its facts."""
+    return publish_cart_mart(spark, base, location=job_dir(spark, "warehouse", base) + "/mart.db")
+
+
+def publish_remarketing_list(
+    spark: SparkSession, base: str, table: str = "gold.remarketing_list", location: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Replace ``table`` by the contact list for cart recovery, one row per person."""
+    ensure_namespace(spark, table.rsplit(".", 1)[0], location)
+    contacts = remarketing.contact_list(
+        *[clean_shop_table(read_raw(spark, base, name), name) for name in ("carts", "cart_entries", "shop_users")]
+    )
+    save_table(contacts, table, True, format)
+    return spark.table(table)
+
+
+def remarketing_list_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the contact list for cart recovery into the ``gold`` namespace."""
+    return publish_remarketing_list(spark, base, location=job_dir(spark, "warehouse", base) + "/gold.db")
+
+
 # ---------------------------------------------------------------- league
 
 
@@ -292,3 +364,33 @@ MATCH_BATCH_APPEND_SQL = """SELECT DISTINCT ON (Jogo_id) * FROM games WHERE Jogo
 COMMISSION_SELLERS_PUBLISH_SQL = THRESHOLD_RUNNING_PAYEES_SQL
 
 INDIRECT_BOSS_PUBLISH_SQL = QUALIFYING_BOSS_SQL
+
+CART_HISTORY_LOAD_SQL = """
+WITH h AS (SELECT DISTINCT * FROM carts WHERE PK IS NOT NULL AND createdTS IS NOT NULL AND modifiedTS IS NOT NULL),
+m AS (SELECT PK, modifiedTS, row_number() OVER w AS version, lead(modifiedTS) OVER w AS valid_to
+      FROM (SELECT DISTINCT PK, modifiedTS FROM h) WINDOW w AS (PARTITION BY PK ORDER BY modifiedTS))
+SELECT h.*, m.version, m.valid_to FROM h JOIN m USING (PK, modifiedTS)
+"""
+
+CART_MART_PUBLISH_SQL = f"""
+WITH c AS ({CLEAN_CARTS_SQL}), e AS ({CLEAN_CART_ENTRIES_SQL}), a AS ({CLEAN_ADDRESSES_SQL}),
+u AS ({CLEAN_SHOP_USERS_SQL}), r AS ({CLEAN_STATE_REGIONS_SQL}), i AS ({CLEAN_PAYMENT_INFOS_SQL}),
+p AS ({CLEAN_PAYMENT_MODES_SQL}), s AS ({CLEAN_SITES_SQL})
+SELECT e.PK, c.PK, c.createdTS::DATE, trunc(e.p_product)::BIGINT, coalesce(u.PK, -1), coalesce(a.PK, -1), coalesce(r.PK, -1),
+       coalesce(p.PK, -1), coalesce(s.ITEMPK, -1), i.p_installments, trunc(e.p_quantity)::BIGINT, e.p_totalprice::DECIMAL(20,4)
+FROM e JOIN c ON e.p_order = c.PK
+LEFT JOIN u ON c.p_user = u.PK LEFT JOIN a ON c.p_deliveryaddress = a.PK LEFT JOIN r ON a.p_region = r.PK
+LEFT JOIN p ON c.p_paymentmode::BIGINT = p.PK LEFT JOIN s ON c.p_site = s.ITEMPK LEFT JOIN i ON c.p_paymentinfo = i.PK
+"""
+
+REMARKETING_LIST_PUBLISH_SQL = f"""
+WITH c AS ({CLEAN_CARTS_SQL}), e AS ({CLEAN_CART_ENTRIES_SQL}), u AS ({CLEAN_SHOP_USERS_SQL}),
+o AS (SELECT lower(trim(u.p_uid)) AS login, c.* FROM c JOIN u ON c.p_user = u.PK WHERE trim(u.p_uid) <> ''),
+b AS (SELECT p_order, list_sort(list(DISTINCT trunc(p_product)::BIGINT)) AS product_ids
+      FROM e WHERE p_order IS NOT NULL AND p_product IS NOT NULL GROUP BY p_order),
+n AS (SELECT login, count(*) AS n_carts FROM o GROUP BY login)
+SELECT login, o.PK AS cart_id, o.p_user AS user_id, o.createdTS AS created_ts, o.p_totalprice::DECIMAL(20,4) AS cart_value,
+       product_ids, n_carts
+FROM o JOIN b ON o.PK = b.p_order JOIN n USING (login)
+QUALIFY row_number() OVER (PARTITION BY login ORDER BY o.createdTS DESC, o.PK DESC) = 1
+"""

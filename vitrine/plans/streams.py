@@ -19,6 +19,7 @@ from vitrine.plans.shop import CLEAN_CART_ENTRIES_SQL, DAILY_ABANDONMENT_REPORT_
 from vitrine.session import job_dir
 from vitrine.sources.tables import read_table
 from vitrine.streaming import jobs
+from vitrine.streaming.visits import cart_visits_from_stream
 
 
 def _dirs(spark: SparkSession, job: str, base: str) -> tuple[str, str]:
@@ -54,6 +55,13 @@ def commission_crossings_stream(spark: SparkSession, base: str) -> DataFrame:
     return jobs.crossings_from_stream(spark, pays, store, checkpoint, THRESHOLD)
 
 
+def cart_reminders_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Every visit to a cart and when to remind its user, kept from a stream of cart lines."""
+    store, checkpoint = _dirs(spark, "cart_reminders", base)
+    lines = jobs.table_stream(spark, base, "cart_entries")
+    return cart_visits_from_stream(spark, lines, store, checkpoint)
+
+
 # ------------------------------------------------------------ reference SQL
 # A stream's final result equals its batch counterpart on the whole table.
 
@@ -61,3 +69,13 @@ CART_ENTRIES_INCREMENTAL_LOAD_SQL = CLEAN_CART_ENTRIES_SQL
 DAILY_REPORT_STREAM_SQL = DAILY_ABANDONMENT_REPORT_SQL
 GAMES_STREAM_STANDINGS_SQL = LEAGUE_STANDINGS_SQL
 COMMISSION_CROSSINGS_STREAM_SQL = PAYEE_THRESHOLD_CROSSING_SQL
+
+CART_REMINDERS_STREAM_SQL = """
+WITH a AS (SELECT p_order, PK, modifiedTS, modifiedTS - lag(modifiedTS) OVER (PARTITION BY p_order ORDER BY modifiedTS) AS gap
+           FROM cart_entries WHERE PK IS NOT NULL AND createdTS IS NOT NULL AND modifiedTS IS NOT NULL AND p_order IS NOT NULL),
+v AS (SELECT *, count(*) FILTER (WHERE gap >= INTERVAL 24 HOURS)
+                OVER (PARTITION BY p_order ORDER BY modifiedTS RANGE UNBOUNDED PRECEDING) AS visit FROM a)
+SELECT p_order AS cart_id, min(modifiedTS) AS started_at, max(modifiedTS) AS last_activity_at, count(DISTINCT PK) AS n_lines,
+       max(modifiedTS) + INTERVAL 24 HOURS AS remind_at
+FROM v GROUP BY p_order, visit
+"""

@@ -48,7 +48,7 @@ def table_stream(
     return with_arrival(reader.parquet(f"{folder}/{table}*.parque[t]"))
 
 
-def _run(writer, continuous: bool) -> StreamingQuery:
+def run_stream(writer, continuous: bool) -> StreamingQuery:
     query = (writer if continuous else writer.trigger(availableNow=True)).start()
     if not continuous:
         query.awaitTermination()
@@ -88,7 +88,7 @@ def load_entries_incrementally(
         log.maybe_compact(spark, batch_id, compact_every)
 
     writer = lines.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
-    _run(writer, continuous)
+    run_stream(writer, continuous)
     return log.latest(spark)
 
 
@@ -162,7 +162,7 @@ def daily_report_from_stream(
         log.maybe_compact(spark, batch_id, compact_every)
 
     writer = lines.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-    _run(writer, continuous)
+    run_stream(writer, continuous)
     stored = read_if_present(spark, report_path, schema=_schema(spark, REPORT_DDL))
     if stored is None:
         stored = spark.createDataFrame([], REPORT_DDL)
@@ -185,10 +185,11 @@ def standings_from_stream(
     """League standings kept current from a stream of match rows.
 
     Each ``Jogo_id`` is counted once across the whole stream (streaming
-    de-duplication keeps the seen keys in the state store), sides of teams
-    not in ``teams`` are dropped by a stream-static join, and the points are
-    a streaming aggregation whose complete result replaces the stored table
-    on every micro-batch.
+    de-duplication keeps the seen keys in the state store).  The points are
+    a streaming aggregation by team whose complete result replaces the stored
+    table on every micro-batch.  Names are looked up when the standings are
+    read, so a renamed team keeps its points; teams not in ``teams`` are left
+    out.
     """
     home, away = F.col("Gols_mandante"), F.col("Gols_Visitante")
     scored = games.dropDuplicates(["Jogo_id"]).withColumns(
@@ -197,13 +198,7 @@ def standings_from_stream(
             "away_points": league.side_points(away, home, league.WIN, league.DRAW, league.LOSS),
         }
     )
-    names = teams.select(F.col("Time_id").alias("team_id"), F.col("Time_nome").alias("team_name"))
-    table = (
-        league.sides(scored)
-        .join(names, "team_id", "inner")
-        .groupBy("team_id", "team_name")
-        .agg(F.sum("points").alias("points"))
-    )
+    table = league.sides(scored).groupBy("team_id").agg(F.sum("points").alias("points"))
     path = f"{store}/standings"
 
     def replace(batch: DataFrame, batch_id: int) -> None:
@@ -214,11 +209,12 @@ def standings_from_stream(
         .foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
     )
-    _run(writer, continuous)
-    stored = read_if_present(spark, path, schema=_schema(spark, "team_id bigint, team_name string, points bigint"))
+    run_stream(writer, continuous)
+    stored = read_if_present(spark, path, schema=_schema(spark, "team_id bigint, points bigint"))
     if stored is None:
-        stored = spark.createDataFrame([], "team_id bigint, team_name string, points bigint")
-    return stored.orderBy(F.col("points").desc(), "team_id")
+        stored = spark.createDataFrame([], "team_id bigint, points bigint")
+    names = teams.select(F.col("Time_id").alias("team_id"), F.col("Time_nome").alias("team_name"))
+    return stored.join(names, "team_id").select("team_id", "team_name", "points").orderBy(F.col("points").desc(), "team_id")
 
 
 # ----------------------------------------------------------- commissions
@@ -258,5 +254,5 @@ def crossings_from_stream(
         answers.maybe_compact(spark, batch_id, compact_every)
 
     writer = commissions.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
-    _run(writer, continuous)
+    run_stream(writer, continuous)
     return answers.latest(spark).where(F.col("pagamento_id").isNotNull())
