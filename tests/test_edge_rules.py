@@ -1,5 +1,7 @@
 """Rules at the edges: tables stored as folders, deep hierarchies, odd codes and logins. All rows are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,3 +68,30 @@ def test_compact_export_leaves_out_missing_values(spark):
     assert first.line1.split("|")[0] == "1" and first.line1.split("|")[2:5] == ["g", "", "c"]
     assert first.products_details.startswith("7|2.5") and first.products_details.endswith("\n")
     assert (second.line1, second.products_details) == ("2|d", "")
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_levels_and_circles_equal_a_plain_walk(spark, seed):
+    """Random staff with long chains, roots, circles of several lengths, self-managers and missing managers."""
+    rng = random.Random(seed)
+    size = 300
+    boss = {i: rng.choice([i - 1, i - 1, i - 1, i - 1, rng.randrange(size)]) for i in range(1, size)} | {0: None}
+    boss |= {i: None for i in rng.sample(range(size), 3)} | {rng.randrange(size): 1000} | {(i := rng.randrange(size)): i}
+    levels, circles = set(), set()
+    for start in boss:
+        at, seen = start, []
+        while at in boss and at not in seen:
+            seen.append(at)
+            at = boss[at]
+        levels.add((start, len(seen) - 1, seen[-1]) if at is None else (start, None, None))
+        if at == start and len(seen) > 1:
+            circles.add(start)
+    staff = spark.createDataFrame([(i, "x", 1, b) for i, b in boss.items()] * 2, "id long, nome string, salario int, lider_id long")
+    assert {tuple(r) for r in hierarchy.employee_level(staff).collect()} == levels
+    found = hierarchy.anomalies(staff).collect()
+    assert len(found) == len(set(found)) and {r.employee_id for r in found if r.kind == "cycle"} == circles
+
+
+def test_versions_that_differ_only_in_where_a_value_is_missing(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a"), (1, None, "a"), (2, "a", "a"), (None, "a", "a"), (None, "a", "a")], "k long, a string, b string")
+    assert [tuple(r) for r in integrity.duplicate_keys({"t": (rows, "k")}).collect()] == [("t", 1, 3, 2)]

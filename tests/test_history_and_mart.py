@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 from vitrine.operators import history
 from vitrine.operators.cleaning import clean_shop_table
 from vitrine.plans import publish
-from vitrine.sources.tables import read_table
+from vitrine.sources.tables import read_raw, read_table
 
 T = datetime(2022, 5, 1)
 
@@ -53,7 +53,7 @@ def test_every_fact_finds_its_dimensions(spark, tables_dir, scratch, table_set):
     base = tables_dir(table_set)
     first = publish.publish_cart_mart(spark, base, "mart_test", f"{scratch}/mart_test.db").count()
     facts = publish.publish_cart_mart(spark, base, "mart_test")
-    carts, entries = (clean_shop_table(read_table(spark, base, name), name) for name in ("carts", "cart_entries"))
+    carts, entries = (clean_shop_table(read_raw(spark, base, name), name) for name in ("carts", "cart_entries"))
     lines = entries.join(carts.select(F.col("PK").alias("cart")), F.col("p_order") == F.col("cart"), "left_semi")
     assert first == facts.count() == facts.select("entry_id").distinct().count() == lines.count()
     for name, (source, key, member) in publish.MART_DIMENSIONS.items():

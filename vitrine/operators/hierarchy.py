@@ -129,24 +129,72 @@ def direct_manager(employees: DataFrame) -> DataFrame:
     )
 
 
-def employee_level(employees: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """Steps from each employee up to the top of their chain, and the top person's id.
+def chain_ends(employees: DataFrame) -> DataFrame:
+    """Where each employee's walk upward ends: ``id, lider_id, top, steps, ended``.
 
-    NULL for employees whose walk meets a missing manager or a cycle.
+    ``top`` is the employee without a manager that is reached after
+    ``steps``, or NULL if the walk leaves the table.  Walks that run in
+    circles have not ``ended``; their ``top`` lies some steps further up.
+
+    There is one row per employee.  In each round an open walk takes over
+    the steps that its ``top`` has made so far, so walks double in length;
+    a round in which none ends leaves only the circles.
     """
-    pairs = closure(employees) if pairs is None else pairs
-    s = staff(employees)
-    last = pairs.groupBy("employee_id").agg(
-        F.max_by("ancestor_id", "depth").alias("_last"), F.max("depth").alias("_steps")
+    known = checkpoint(
+        staff(employees).select(
+            "id",
+            "lider_id",
+            F.coalesce("lider_id", "id").alias("top"),
+            F.col("lider_id").isNotNull().cast("int").alias("steps"),
+            F.col("lider_id").isNull().alias("ended"),
+        )
     )
-    tops = s.where(F.col("lider_id").isNull()).select(F.col("id").alias("_last"))
-    reached = last.join(tops, "_last", "inner").select(
-        "employee_id", F.col("_steps").alias("level"), F.col("_last").alias("root_id")
+    while True:
+        walks, found = materialize(_further(known), F.count_if("ended").alias("ended"))
+        known = known.where("ended").unionByName(walks)
+        if not found["ended"]:
+            return known
+
+
+def _further(known: DataFrame) -> DataFrame:
+    """The open walks of ``known``, each continued by the walk of its ``top``."""
+    via = known.select(
+        F.col("id").alias("_via"), F.col("top").alias("_top"), F.col("steps").alias("_steps"), F.col("ended").alias("_ended")
+    )
+    return known.where("NOT ended").join(via, F.col("top") == F.col("_via"), "left").select(
+        "id",
+        "lider_id",
+        F.col("_top").alias("top"),
+        (F.col("steps") + F.col("_steps")).alias("steps"),
+        F.coalesce("_ended", F.lit(True)).alias("ended"),
     )
-    return s.join(reached, s["id"] == reached["employee_id"], "left").select(
+
+
+def on_circles(walks: DataFrame) -> DataFrame:
+    """The employees that are their own boss, by ``id``, among walks that never end.
+
+    Walks from below a circle run into it sooner or later.  Once going twice
+    as far reaches no fewer employees, all that are reached lie on circles.
+    """
+    reached = None
+    while True:
+        tops = walks.select(F.col("top").alias("id")).distinct()
+        before, reached = reached, tops.count()
+        if reached in (0, before):
+            return tops
+        walks = checkpoint(_further(walks))
+
+
+def employee_level(employees: DataFrame) -> DataFrame:
+    """Steps from each employee up to the top of their chain, and the top person's id.
+
+    NULL for employees whose walk meets a missing manager or a cycle.
+    """
+    arrived = F.col("ended") & F.col("top").isNotNull()
+    return chain_ends(employees).select(
         F.col("id").alias("employee_id"),
-        F.when(F.col("lider_id").isNull(), F.lit(0)).otherwise(F.col("level")).cast("int").alias("level"),
-        F.when(F.col("lider_id").isNull(), F.col("id")).otherwise(F.col("root_id")).alias("root_id"),
+        F.when(arrived, F.col("steps")).alias("level"),
+        F.when(arrived, F.col("top")).alias("root_id"),
     )
 
 
@@ -181,23 +229,22 @@ def span_and_cost(employees: DataFrame, pairs: DataFrame | None = None) -> DataF
     )
 
 
-def anomalies(employees: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def anomalies(employees: DataFrame) -> DataFrame:
     """Self-managers, employees on cycles of two or more, and managers missing from the table."""
-    pairs = closure(employees) if pairs is None else pairs
-    s = staff(employees)
-    ids = s.select(F.col("id").alias("_known"))
+    s = staff(employees).select("id", "lider_id")
     self_managed = s.where(F.col("lider_id") == F.col("id")).select(
         F.col("id").alias("employee_id"), F.lit("self_manager").alias("kind"), "lider_id"
     )
     missing = (
         s.where(F.col("lider_id").isNotNull())
-        .join(ids, F.col("lider_id") == F.col("_known"), "left_anti")
+        .join(s.select(F.col("id").alias("_known")), F.col("lider_id") == F.col("_known"), "left_anti")
         .select(F.col("id").alias("employee_id"), F.lit("missing_manager").alias("kind"), "lider_id")
     )
+    circling = chain_ends(employees).where("NOT ended")
     cyclic = (
-        pairs.where((F.col("employee_id") == F.col("ancestor_id")) & (F.col("depth") >= 2))
-        .join(s, F.col("employee_id") == F.col("id"))
-        .select("employee_id", F.lit("cycle").alias("kind"), "lider_id")
+        circling.where(F.col("lider_id") != F.col("id"))
+        .join(on_circles(circling), "id", "left_semi")
+        .select(F.col("id").alias("employee_id"), F.lit("cycle").alias("kind"), "lider_id")
     )
     return self_managed.unionByName(missing).unionByName(cyclic)
 

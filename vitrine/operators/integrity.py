@@ -73,14 +73,20 @@ def total_mismatch(carts: DataFrame, entries: DataFrame) -> DataFrame:
 def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per raw table, keys held by two or more rows and their number of distinct versions.
 
-    Rows are first grouped by every column (NULL equals NULL), so each
-    version is one row; the per-key step then only sees versions.
+    A version is told by a 128-bit digest of all columns (NULL equals NULL),
+    so only keys and digests are shuffled, not whole rows.
     """
     out = None
     for name, (df, key) in tables.items():
-        versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+        values = [F.col(c) for c in df.columns]
+        gaps = F.concat(*[c.isNull().cast("int").cast("string") for c in values])  # a hash skips NULLs
+        versions = (
+            df.where(F.col(key).isNotNull())
+            .groupBy(F.col(key).alias("key_value"), F.xxhash64(gaps, *values).alias("_one"), F.xxhash64(*reversed(values), gaps).alias("_two"))
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
         keys = (
-            versions.groupBy(F.col(key).alias("key_value"))
+            versions.groupBy("key_value")
             .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_versions"))
             .where(F.col("n_rows") >= 2)
             .select(F.lit(name).alias("table_name"), "key_value", "n_rows", "n_versions")
