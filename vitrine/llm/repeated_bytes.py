@@ -49,18 +49,18 @@ def remove_repeated_bytes(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     shared = checkpoint(
         texts.mapInPandas(lambda b: _representatives(b, tasks), "task int, data binary")
         .repartition(tasks, "task")
-        .mapInPandas(_in_several, "id long, data binary")
-        .groupBy("id")
-        .agg(F.collect_list("data").alias("shared"))
+        .mapInPandas(lambda b: _in_several(b, tasks), "task int, data binary")
+        .repartition(tasks, "task")
+        .mapInPandas(lambda b: _by_document(b, np.uint64), "id long, shared binary")
     )
     covered = (
         texts.join(shared, "id")
         .join(copied, "id", "left")
         .mapInPandas(lambda b: _strings(b, tasks), "task int, runs binary, data binary")
         .repartition(tasks, "task")
-        .mapInPandas(_taken, "id long, data binary")
-        .groupBy("id")
-        .agg(F.collect_list("data").alias("covered"))
+        .mapInPandas(lambda b: _taken(b, tasks), "task int, data binary")
+        .repartition(tasks, "task")
+        .mapInPandas(lambda b: _by_document(b, np.int64, np.uint32, np.uint32), "id long, covered binary")
     )
     result = "id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, spans array<array<long>>"
     return (
@@ -181,8 +181,8 @@ def _representatives(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd
         yield _dealt(least, tasks, (least >> np.uint64(24)).astype(np.uint32), (least >> np.uint64(56)).astype(np.uint8), ids, names)
 
 
-def _in_several(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document, its representatives that another text has too."""
+def _in_several(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd.DataFrame]:
+    """The representatives that several texts have, dealt out by document."""
     low, high, ids, texts = _unpack([b for batch in batches for b in batch["data"]], np.uint32, np.uint8, np.int64, np.uint32)
     if not len(ids):
         return
@@ -192,27 +192,33 @@ def _in_several(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     first = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
     last = np.concatenate([first[1:], [len(found)]]) - 1
     several = np.repeat(texts[first] != texts[last], last - first + 1)
-    yield from _by_document(ids[several], found[several])
+    yield _dealt(_owner(ids[several]), tasks, ids[several], found[several])
+
 
+def _owner(ids: np.ndarray) -> np.ndarray:
+    return _mix(ids.astype(np.uint64), np.uint64(1))
 
-def _by_document(ids: np.ndarray, *columns: np.ndarray) -> Iterator[pd.DataFrame]:
+
+def _by_document(batches: Iterator[pd.DataFrame], *kinds) -> Iterator[pd.DataFrame]:
+    """One row per document with all that was dealt out for it."""
+    ids, *columns = _unpack([b for batch in batches for b in batch["data"]], np.int64, *kinds)
     order = np.argsort(ids, kind="stable")
     cuts = np.flatnonzero(np.diff(ids[order], prepend=-1 << 62))
     for at in range(0, len(cuts), 10_000):
         some = cuts[at : at + 10_000]
         ends = [*some[1:], cuts[at + 10_000] if at + 10_000 < len(cuts) else len(ids)]
         data = [b"".join([int(b - a).to_bytes(8, "little"), *[c[order[a:b]].tobytes() for c in columns]]) for a, b in zip(some, ends)]
-        yield pd.DataFrame({"id": ids[order[some]], "data": data})
+        yield pd.DataFrame([*zip(ids[order[some]], data)])
 
 
-def _listed(blobs, *kinds) -> list[np.ndarray]:
-    found = [[np.zeros(0, kind)] for kind in kinds]
-    for data in blobs if blobs is not None else ():
-        n, at = int.from_bytes(data[:8], "little"), 8
-        for kind, into in zip(kinds, found):
-            into.append(np.frombuffer(data, kind, n, at))
-            at += n * np.dtype(kind).itemsize
-    return [np.concatenate(x) for x in found]
+def _listed(data: bytes | None, *kinds) -> list[np.ndarray]:
+    if data is None:
+        return [np.zeros(0, kind) for kind in kinds]
+    n, at, found = int.from_bytes(data[:8], "little"), 8, []
+    for kind in kinds:
+        found.append(np.frombuffer(data, kind, n, at))
+        at += n * np.dtype(kind).itemsize
+    return found
 
 
 def _strings(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd.DataFrame]:
@@ -269,8 +275,8 @@ def _later(strings: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return later
 
 
-def _taken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """For each document, the runs of strings that a smaller id has."""
+def _taken(batches: Iterator[pd.DataFrame], tasks: int) -> Iterator[pd.DataFrame]:
+    """The runs of strings that a smaller id has, dealt out by document."""
     blobs = [pair for batch in batches for pair in zip(batch["runs"], batch["data"])]
     ids, names, start, length, taken, least = _unpack([b for b, _ in blobs], np.int64, np.uint32, np.int64, np.uint32, bool, np.uint64)
     if not len(ids):
@@ -286,9 +292,8 @@ def _taken(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     known = np.flatnonzero(taken)
     run_length = np.diff(new, append=len(run))
     owner = np.concatenate([run[new], known])
-    yield from _by_document(
-        ids[owner], np.concatenate([place[new], start[known]]), np.concatenate([run_length, length[known]]).astype(np.uint32), names[owner]
-    )
+    places, lengths = np.concatenate([place[new], start[known]]), np.concatenate([run_length, length[known]])
+    yield _dealt(_owner(ids[owner]), tasks, ids[owner], places, lengths.astype(np.uint32), names[owner])
 
 
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
