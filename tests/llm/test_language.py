@@ -26,6 +26,32 @@ def test_forward_and_backward_sum_all_segmentations():
     np.testing.assert_allclose(begins[:, 0], expected)
 
 
+def test_long_words_are_summed_across_parts():
+    rng = random.Random(2)
+    names = ["▁", "a", "b", "ab", "ba", "abba", "bbab", "aabbaabb", "▁ab"]
+    weights = np.array([[rng.random(), rng.random()] for _ in [*names, "other"]])
+    model = language.LanguageModel(["x", "y"], language.Trie(names), weights)
+    by_name = dict(zip(names, weights))
+    words = ["".join(rng.choice("abc" if n % 2 else "ab") for _ in range(n)) for n in (1, 5, 46, 47, 48, 49, 95, 96, 97, 300, 3000)]
+    for word, got in zip(words, language.word_logs(words, model)):
+        word = "▁" + word
+        sums, scale = [np.ones(2)], np.zeros(2)  # the latest sums, over what has been divided out
+        for end in range(1, len(word) + 1):
+            found = sums[-1] * by_name.get(word[end - 1], weights[-1])
+            for size in range(2, min(end, 8) + 1):
+                found = found + sums[-size] * by_name.get(word[end - size : end], 0)
+            scale += np.log(found)
+            sums = [x / found for x in sums[-8:]] + [np.ones(2)]
+        np.testing.assert_allclose(got, scale, rtol=1e-9)
+
+
+def test_number_signs_are_no_letters(spark):
+    model = language.fit(spark.createDataFrame([("koko rara", "xa"), ("gorst", "xb")], "text string, lang string"), model_path())
+    found = language.WordScores(model).best(["½", "x² ", "² ³ ½", "①", "Ⅷ", "é"])
+    assert [lang == "und" for lang in found["lang"]] == [True, False, True, True, True, False]
+    assert language.letter_words("A½b c²") == ["a", "b", "c"]
+
+
 def test_held_out_accuracy_and_odd_rows(spark):
     rng = random.Random(8)
     parts = {"xa": ["ko", "ra", "mi", "tun", "é"], "xb": ["ble", "ra", "gor", "mi", "st"]}

@@ -23,9 +23,9 @@ from vitrine.llm.vocabulary import SPACE, plain_pieces
 from vitrine.session import checkpoint
 
 UNKNOWN = "und"
-#: Only words of letters are scored, in lower case.
+#: Only words of letters are scored, in lower case; some of what this finds are other number signs.
 LETTERS = re.compile(r"[^\W\d_]+")
-#: Longer words are scored in parts of so many characters.
+#: Characters of a word worked on at once.
 PART = 48
 #: Words that are cut at once, and words whose scores a task keeps.
 AT_ONCE, KEPT = 20_000, 500_000
@@ -113,7 +113,7 @@ class WordScores:
         scored = np.zeros(len(texts), bool)
         waiting: list[tuple[int, np.ndarray]] = []
         for i, text in enumerate(texts):
-            words = LETTERS.findall(text.lower()) if text and self.model.languages else []
+            words = letter_words(text) if text and self.model.languages else []
             scored[i] = bool(words)
             for at in range(0, len(words), AT_ONCE):
                 index = self.index
@@ -141,17 +141,39 @@ class WordScores:
             self._forget()
 
 
+def letter_words(text: str) -> list[str]:
+    """The maximal runs of letters of a text, in lower case."""
+    words = LETTERS.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return [part for word in words for part in "".join([c if c.isalpha() else " " for c in word]).split()]
+
+
 def word_logs(words: list[str], model: LanguageModel) -> np.ndarray:
-    """The log of each word's scaled probability in each language, summed over all its segmentations."""
-    parts, owner = _parts(words)
-    lattice = Lattice(parts, model.trie)
-    ends = lattice.forward(model.weights)[lattice.first + lattice.length]
+    """The log of each word's scaled probability in each language, summed over all its segmentations.
+
+    Words go through in parts.  What has been reached near a part's end is
+    carried over into the next one, so that pieces may lie across the border.
+    """
+    words = [SPACE + word for word in words]
     logs = np.zeros((len(words), len(model.languages)))
-    np.add.at(logs, owner, np.log(ends))
+    left, at, known = np.arange(len(words)), 0, np.ones((len(words), 1, len(model.languages)))
+    while len(left):
+        before = known.shape[1] - 1
+        lattice = Lattice([words[i][at - before : at + PART] for i in left], model.trie)
+        reached = lattice.forward(model.weights, known)
+        last = lattice.first + lattice.length
+        logs[left] += np.log(reached[last])
+        at += PART
+        more = np.array([len(words[i]) > at for i in left])
+        left, last = left[more], last[more]
+        near = np.arange(-min(at, model.trie.longest), 1)
+        known = reached[last[:, None] + near] / reached[last][:, None]
     return logs
 
 
 def _parts(words: list[str]) -> tuple[list[str], np.ndarray]:
+    """Words to learn from; long ones in parts."""
     parts, owner = [], []
     for i, word in enumerate(words):
         word = SPACE + word
@@ -165,6 +187,7 @@ class Trie:
     """The pieces of a vocabulary as a tree of characters, in arrays."""
 
     def __init__(self, pieces: list[str]):
+        self.longest = max(map(len, pieces), default=1)
         edges: dict[int, int] = {}
         ends = {}
         for i, piece in enumerate(pieces):
@@ -208,9 +231,12 @@ class Lattice:
         self.start, self.end, self.piece = (np.concatenate([begin[:0], *x]) for x in (starts, ends, pieces))
         self.place = self.end - np.repeat(self.first, self.length + 1)[self.start]
 
-    def forward(self, weights: np.ndarray) -> np.ndarray:
-        """For each position: the summed weight of all ways to reach it from the word's start."""
-        return self._pass(self.start, self.end, self.place, self.first, weights)
+    def forward(self, weights: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+        """For each position: the summed weight of all ways to reach it from the word's start.
+
+        ``known`` has these sums for the first positions of each word, if more than the start is known.
+        """
+        return self._pass(self.start, self.end, self.place, self.first, weights, known)
 
     def backward(self, weights: np.ndarray) -> np.ndarray:
         """For each position: the summed weight of all ways from it to the word's end."""
@@ -218,13 +244,15 @@ class Lattice:
         to_end = np.repeat(last, self.length + 1)[self.start] - self.start
         return self._pass(self.end, self.start, to_end, last, weights)
 
-    def _pass(self, source, target, step, seeds, weights) -> np.ndarray:
+    def _pass(self, source, target, step, seeds, weights, known=None) -> np.ndarray:
         reached = np.zeros((self.states, weights.shape[1]))
-        reached[seeds] = 1
+        known = np.ones((len(seeds), 1, weights.shape[1])) if known is None else known
+        done = known.shape[1] - 1
+        reached[seeds[:, None] + np.arange(done + 1)] = known
         order = np.lexsort((target, step))
         source, target, piece = source[order], target[order], self.piece[order]
         cuts = np.searchsorted(step[order], np.arange(1, step.max(initial=0) + 2))
-        for low, high in zip(cuts, cuts[1:]):
+        for low, high in zip(cuts[done:], cuts[done + 1 :]):
             heads = np.flatnonzero(np.diff(target[low:high], prepend=-1))
             reached[target[low:high][heads]] = np.add.reduceat(
                 reached[source[low:high]] * weights[piece[low:high]], heads, axis=0
