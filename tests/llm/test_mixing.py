@@ -55,6 +55,15 @@ def test_targets_are_met_to_the_word(spark, rows):
     assert len(shards) > 8
 
 
+def test_plan_counts_what_the_mix_draws(spark, rows):
+    docs = documents(spark, rows[:600])
+    drawn = {}
+    for r in mixed(docs, words_per_shard=500).collect():
+        drawn[r.doc_id] = drawn.get(r.doc_id, 0) + len(r.text.split())
+    plan = plan_mix(docs, whole=True, words_per_shard=500).select("row.doc_id", "taken").collect()
+    assert {r.doc_id: r.taken for r in plan if r.taken} == {i: n for i, n in drawn.items() if n}
+
+
 def test_mix_repeats_whole_documents_and_reruns_agree(spark, rows):
     docs = documents(spark, rows)
     first, second = ([tuple(r) for r in mixed(docs, words_per_shard=500).collect()] for _ in range(2))

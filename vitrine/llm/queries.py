@@ -43,8 +43,8 @@ def corpus_without_repeated_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes."""
-    return mixing.plan_mix(table(spark, base, "documents"), keep=("doc_id",)).select(
+    """How many words of each document a mix of all sources by weight takes; it draws whole documents."""
+    return mixing.plan_mix(table(spark, base, "documents"), whole=True, keep=("doc_id",)).select(
         "row.doc_id", "size", "source_size", "target", "taken", "draws"
     )
 
