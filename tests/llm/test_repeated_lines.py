@@ -2,7 +2,9 @@
 
 import random
 
-from vitrine.llm.repeated_lines import remove_repeated_runs
+import pytest
+
+from vitrine.llm.repeated_lines import remove_repeated_runs, removed_lines
 
 
 def run(spark, rows):
@@ -32,6 +34,31 @@ def test_removes_later_runs_and_nothing_else(spark):
     assert run(spark, rows) == expected
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_every_long_repeat_goes_and_no_first_one(spark, seed):
+    """Every pair of places is compared: runs of 50 words that occurred before are gone, words without a repeat are not."""
+    rng = random.Random(seed)
+    pool = [line(rng, rng.choice([3, 9, 20, 60])) for _ in range(40)]
+    rows = [(i, "\n".join(rng.choice(pool) if rng.random() < 0.3 else pool[(at + i) % 40] for at in range(rng.randrange(1, 30))), "x") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, runs string")
+    removed = {r.id: {n for first, last in r.runs for n in range(first, last + 1)} for r in removed_lines(docs).collect()}
+    before = []  # all earlier lines, texts apart
+    for i, text, _ in rows:
+        lines = text.split("\n")
+        seen = before + lines
+        must, may = set(), set()
+        for a in range(len(lines)):
+            for at in range(len(before) + a):
+                b, words = 0, 0
+                while a + b < len(lines) and seen[at + b] == lines[a + b]:
+                    words += len(lines[a + b].split())
+                    b += 1
+                must.update(range(a, a + b) if words >= 50 else ())
+                may.update(range(a, a + b) if words >= 25 else ())
+        assert must <= removed.get(i, set()) <= may
+        before += [*lines, None]
+
+
 def test_short_repeats_stay_and_one_long_line_goes(spark):
     rng = random.Random(6)
     long, short = line(rng, 55), line(rng, 8)

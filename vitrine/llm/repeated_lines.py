@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.rows import WORD, packed, unpacked
-from vitrine.session import checkpoint
+from vitrine.llm.rows import WORD, maybe_among, packed, unpacked
+from vitrine.session import checkpoint, materialize
 
 #: Words in a gram, and words within which one gram is picked.
 GRAM = 25
@@ -31,13 +31,16 @@ def remove_repeated_runs(docs: DataFrame, *, id_col: str = "doc_id", text_col: s
     smallest.  Rows that repeat with the same id and text are one document and
     get the same result.  An empty table stays empty.
     """
-    removed = checkpoint(removed_lines(docs, id_col=id_col, text_col=text_col))
+    removed, found = materialize(removed_lines(docs, id_col=id_col, text_col=text_col), F.count("*").alias("n"))
     text = F.col("row").getField(text_col)
-    return (
-        docs.select(packed(docs), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"))
+    rows = docs.select(packed(docs), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("body"))
+    rows = maybe_among(rows, F.col("body"), removed.select("body"), found["n"])
+    changed = (
+        rows.where("maybe")
         .join(removed.withColumnsRenamed({"id": "of", "body": "with"}), F.expr("id <=> of AND body = with"), "left")
         .select(*unpacked(docs.columns, **{text_col: F.when(F.col("runs").isNull(), text).otherwise(_without(text))}))
     )
+    return rows.where("NOT maybe").select(*unpacked(docs.columns)).union(changed)
 
 
 def _without(text: Column) -> Column:
@@ -64,9 +67,11 @@ def _without(text: Column) -> Column:
 def removed_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``id, body, runs`` for the documents that lose lines: the text's hash and its (first, last) line numbers."""
     prints = checkpoint(_fingerprints(_lines(docs, id_col, text_col)))
-    repeated = prints.groupBy("gram").count().where("count > 1")
+    repeated, found = materialize(prints.groupBy("gram").count().where("count > 1").select("gram"), F.count("*").alias("n"))
     spans = checkpoint(
-        prints.join(repeated, "gram", "leftsemi")
+        maybe_among(prints, F.col("gram"), repeated, found["n"])
+        .where("maybe")
+        .join(repeated, "gram", "leftsemi")
         .select("id", "body", "line", "gram", F.explode(_contexts()).alias("of"))
         .select("id", "body", "line", "gram", "of.*")
     )
