@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrine.functions import whole
@@ -157,10 +158,9 @@ def test_segments_are_well_formed(spark, tables_dir):
         assert r.segment in insights.SEGMENTS
 
 
-def test_recommendations_do_not_depend_on_salting(spark, tables_dir):
+@pytest.mark.parametrize("work_per_key", [1, 50, 1 << 40])
+def test_recommendations_do_not_depend_on_how_work_is_split(spark, tables_dir, work_per_key):
     base = tables_dir("odd")
     c, e = cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries")
     default = sorted(tuple(r) for r in insights.recommendations(c, e).collect())
-    every_product_hot = sorted(tuple(r) for r in insights.recommendations(c, e, hot_share=0.0, salts=7).collect())
-    none_hot = sorted(tuple(r) for r in insights.recommendations(c, e, hot_share=2.0).collect())
-    assert default == every_product_hot == none_hot and default
+    assert default and default == sorted(tuple(r) for r in insights.recommendations(c, e, work_per_key=work_per_key).collect())

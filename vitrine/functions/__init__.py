@@ -8,6 +8,8 @@ from vitrine.functions.columns import (
     month_text,
     money,
     money_text,
+    normalised_name,
+    normalised_text,
     strict_date,
     thousands_half_even,
     thousands_half_up,
@@ -23,6 +25,8 @@ __all__ = [
     "month_text",
     "money",
     "money_text",
+    "normalised_name",
+    "normalised_text",
     "strict_date",
     "thousands_half_even",
     "thousands_half_up",

@@ -6,6 +6,10 @@ code generation and never call into Python.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,3 +82,30 @@ def strict_date(col: Column | str) -> Column:
 def blank_if_null(col: Column | str) -> Column:
     """Text of a value, or the empty string for NULL (keeps field positions in exports)."""
     return F.coalesce(_c(col).cast("string"), F.lit(""))
+
+
+def normalised_text(col: Column | str) -> Column:
+    """Text compared without case or surrounding white space.
+
+    Each character is lowered by itself, so a letter's form doesn't depend on
+    its place in the word, and the dotted capital I becomes a plain i.
+    """
+    trimmed = F.regexp_replace(_c(col), r"(?U)^\s+|\s+$", "")
+    return F.array_join(F.transform(F.split(F.replace(trimmed, F.lit("İ"), F.lit("i")), ""), F.lower), "")
+
+
+@cache
+def _accented() -> tuple[str, str]:
+    """All letters that decompose into one letter and accents, and those letters."""
+    found = {}
+    for char in map(chr, range(0xC0, sys.maxunicode)):
+        parts = unicodedata.normalize("NFD", char)
+        if len(parts) > 1 and all(unicodedata.category(c) == "Mn" for c in parts[1:]):
+            found[char] = parts[0]
+    return "".join(found), "".join(found.values())
+
+
+def normalised_name(col: Column | str) -> Column:
+    """A person's name compared without accents, case, outer white space and differences in inner white space."""
+    plain = F.regexp_replace(F.translate(_c(col), *_accented()), r"\p{Mn}", "")
+    return F.regexp_replace(normalised_text(plain), r"(?U)\s+", " ")

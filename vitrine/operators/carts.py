@@ -17,9 +17,11 @@ from vitrine.functions import (
     money,
     month_index,
     month_text,
+    normalised_text,
     thousands_half_even,
     thousands_half_up,
     whole,
+    whole_text,
 )
 from vitrine.operators.cleaning import prefix_columns
 
@@ -346,3 +348,35 @@ def recovery_rate(carts: DataFrame, hours: int = 168) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_users"), F.count_if("_soon").alias("recovered_users"))
         .withColumn("recovery_rate", F.col("recovered_users") / F.col("n_users"))
     )
+
+
+def incident_days(carts: DataFrame, least: int = 10, factor: int = 3, days: int = 28) -> DataFrame:
+    """Days on which the carts of one site, payment mode or status message jumped.
+
+    Returns ``series_type, series_value, day, n_carts, baseline`` for days
+    with at least ``least`` carts and ``factor`` times the mean of the
+    ``days`` before, where days without carts count as 0.  The first ``days``
+    of the whole table are not judged.  Carts are counted per series and day
+    first, so a window sees one row a day, however many carts a site has.
+    """
+    values = {
+        "site": F.col("p_site").cast("string"),
+        "payment_mode": whole_text("p_paymentmode"),
+        "status": normalised_text("p_statusinfo"),
+    }
+    series = F.array(*[F.struct(F.lit(k).alias("series_type"), v.alias("series_value")) for k, v in values.items()])
+    daily = (
+        carts.select(F.to_date("createdTS").alias("day"), F.inline(series))
+        .where("series_value <> ''")
+        .groupBy("series_type", "series_value", "day")
+        .agg(F.count(F.lit(1)).alias("n_carts"))
+    )
+    before = Window.partitionBy("series_type", "series_value").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    first = carts.select(F.to_date(F.min("createdTS"))).scalar()
+    return (
+        daily.withColumn("_before", F.coalesce(F.sum("n_carts").over(before), F.lit(0)))
+        .where((F.col("n_carts") >= least) & (F.col("n_carts") * days >= factor * F.col("_before")))
+        .where(F.col("day") >= F.date_add(first, days))
+        .withColumn("baseline", F.col("_before") / days)
+        .drop("_before")
+    )

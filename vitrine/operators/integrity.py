@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions import MONEY, money, whole
+from vitrine.functions import MONEY, money, normalised_text, whole
 
 
 def orphan_entries(entries: DataFrame, carts: DataFrame) -> DataFrame:
@@ -95,6 +95,32 @@ def duplicate_keys(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return out
 
 
+def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table and column: rows, NULLs, distinct values and rows with the most common value.
+
+    All columns of all tables are counted by value in one aggregation, which
+    starts before the shuffle.  0.0 and -0.0 are one value, and so are all
+    NaN; NULL is none.  Tables without rows have zeros.
+    """
+    counted = None
+    for name, df in tables.items():
+        text = lambda c, kind: (F.col(c) + F.lit(0.0) if kind in ("double", "float") else F.col(c)).cast("string")
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), text(c, kind).alias("value")) for c, kind in df.dtypes])
+        rows = df.select(F.lit(name).alias("table_name"), F.inline(cells))
+        counted = rows if counted is None else counted.unionByName(rows)
+    by_value = counted.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    found = by_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.sum(F.when(~known, F.col("n"))).alias("n_null"),
+        F.count("value").alias("n_distinct"),
+        F.max(F.when(known, F.col("n"))).alias("n_most_common"),
+    )
+    columns = [(name, c) for name, df in tables.items() for c in df.columns]
+    every = df.sparkSession.createDataFrame(columns, "table_name string, column_name string")
+    return every.join(found, ["table_name", "column_name"], "left").na.fill(0)
+
+
 LATENESS_BUCKETS = ("before cart", "under 1 hour", "1 hour to 1 day", "1 to 7 days", "over 7 days")
 
 
@@ -129,13 +155,8 @@ def late_entry_profile(carts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def normalised_login(col: str = "p_uid") -> F.Column:
-    """A login compared without case or surrounding white space.
-
-    Each character is lowered by itself, so a letter's form doesn't depend on
-    its place in the word, and the dotted capital I becomes a plain i.
-    """
-    trimmed = F.regexp_replace(F.col(col), r"(?U)^\s+|\s+$", "")
-    return F.array_join(F.transform(F.split(F.replace(trimmed, F.lit("İ"), F.lit("i")), ""), F.lower), "")
+    """A login compared without case or surrounding white space."""
+    return normalised_text(col)
 
 
 def duplicate_logins(users: DataFrame) -> DataFrame:
