@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from vitrine.functions import normalised_name
-from vitrine.operators import carts, conflicts, integrity
+from vitrine.operators import carts, conflicts, integrity, privacy
 
 
 def test_names_without_accents_case_and_spaces(spark):
@@ -47,3 +47,22 @@ def test_profile_counts_values_as_stored(spark):
     rows = spark.createDataFrame([(0.0, "a"), (-0.0, "A"), (float("nan"), ""), (float("nan"), None), (None, None)], "x double, y string")
     got = {(r.table_name, r.column_name): tuple(r)[2:] for r in integrity.column_profile({"t": rows, "none": rows.where(F.lit(False))}).collect()}
     assert got == {("t", "x"): (5, 1, 2, 2), ("t", "y"): (5, 2, 3, 1), ("none", "x"): (0, 0, 0, 0), ("none", "y"): (0, 0, 0, 0)}
+
+
+def test_no_month_and_place_has_few_users(spark):
+    address = "PK long, createdTS timestamp_ntz, modifiedTS timestamp_ntz, p_owner long, p_region long, p_postalcode string"
+    codes = ["12345000", "12345999", "12344000", "12999999", "90000000", None]
+    addresses = spark.createDataFrame([(i, None, None, 1, 1, code) for i, code in enumerate(codes)], address)
+    month, at = datetime(2024, 1, 5), "PK long, createdTS timestamp_ntz, p_user long, p_deliveryaddress long, p_totalprice double"
+    users = [(0, range(3)), (1, range(3, 6)), (2, [0, 0, 6, 6, 7, 8]), (3, range(10, 15)), (4, [20]), (5, [21, 22, 23]), (None, [24]), (0, [None])]
+    rows = [(month, user, where, 1.0) for where, own in users for user in own]
+    later = [(datetime(2024, 2, 1), user, 0, 1.0) for user in range(4)]  # too few in the whole month
+    made = spark.createDataFrame([(i, *row) for i, row in enumerate(rows + later)], at)
+    entries = spark.createDataFrame([(0, 7.0), (0, 3.0), (0, 7.0), (1, None)], "p_order long, p_product double")
+    got = privacy.anonymous_carts(made, entries, addresses).collect()
+    counts = {}
+    for r in got:
+        counts[r.month, r.place] = counts.get((r.month, r.place), 0) + 1
+    # 12344 has four users and shares its shorter beginnings with nobody who is left; they join the rest without digits
+    assert counts == {("2024-01", "12345"): 6, ("2024-01", "12999"): 5, ("2024-01", ""): 11}
+    assert sorted(r.product_ids for r in got)[-1] == [3, 7] and got[0].__fields__ == ["month", "place", "product_ids", "cart_value"]

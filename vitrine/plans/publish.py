@@ -17,11 +17,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.operators import baskets, carts, hierarchy, league, mart, payments, remarketing
+from vitrine.operators import baskets, carts, hierarchy, league, mart, payments, privacy, remarketing
 from vitrine.operators.cleaning import SHOP_RULES, TIMESTAMPED, clean, clean_shop_table, stamp
 from vitrine.operators.history import version_history
 from vitrine.plans.commissions import MAX_PAYMENTS, THRESHOLD, THRESHOLD_RUNNING_PAYEES_SQL
 from vitrine.plans.league import LEAGUE_STANDINGS_SQL
+from vitrine.plans.quality import POSTAL_CODE_CHECK_SQL
 from vitrine.plans.shop import (
     CLEAN_ADDRESSES_SQL,
     CLEAN_CART_ENTRIES_SQL,
@@ -263,6 +264,23 @@ def remarketing_list_publish(spark: SparkSession, base: str) -> DataFrame:
     return publish_remarketing_list(spark, base, location=job_dir(spark, "warehouse", base) + "/gold.db")
 
 
+def publish_anonymous_carts(
+    spark: SparkSession, base: str, table: str = "gold.anonymous_carts", location: str | None = None, format: str = "parquet"
+) -> DataFrame:
+    """Replace ``table`` by the extract of carts for partners, without any cart, user or address id."""
+    ensure_namespace(spark, table.rsplit(".", 1)[0], location)
+    extract = privacy.anonymous_carts(
+        *[clean_shop_table(read_raw(spark, base, name), name) for name in ("carts", "cart_entries", "addresses")]
+    )
+    save_table(extract, table, True, format)
+    return spark.table(table)
+
+
+def anonymous_carts_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the extract of carts for partners into the ``gold`` namespace."""
+    return publish_anonymous_carts(spark, base, location=job_dir(spark, "warehouse", base) + "/gold.db")
+
+
 # ---------------------------------------------------------------- league
 
 
@@ -394,3 +412,22 @@ SELECT login, o.PK AS cart_id, o.p_user AS user_id, o.createdTS AS created_ts, o
 FROM o JOIN b ON o.PK = b.p_order JOIN n USING (login)
 QUALIFY row_number() OVER (PARTITION BY login ORDER BY o.createdTS DESC, o.PK DESC) = 1
 """
+
+# one round for each number of digits: the groups that are large enough, and the carts left for the next round
+_PLACE_ROUNDS = ",\n".join(
+    f"""s{n} AS (SELECT *, CASE WHEN {n} = 0 THEN '' ELSE left(code, {n}) END AS start FROM o{n}),
+g{n} AS (SELECT month, start AS place FROM s{n} WHERE start IS NOT NULL GROUP BY ALL HAVING count(DISTINCT p_user) >= 5),
+p{n} AS MATERIALIZED (SELECT s.* EXCLUDE (start), g.place FROM s{n} s LEFT JOIN g{n} g ON s.month = g.month AND s.start = g.place),
+o{n - 1 if n else "_withheld"} AS (SELECT * EXCLUDE (place) FROM p{n} WHERE place IS NULL)"""
+    for n in range(5, -1, -1)
+)
+
+ANONYMOUS_CARTS_PUBLISH_SQL = f"""
+WITH c AS ({CLEAN_CARTS_SQL}), e AS ({CLEAN_CART_ENTRIES_SQL}), a AS ({POSTAL_CODE_CHECK_SQL}),
+b AS (SELECT p_order, list_sort(list(DISTINCT trunc(p_product)::BIGINT)) AS product_ids FROM e WHERE p_product IS NOT NULL GROUP BY p_order),
+o5 AS (SELECT c.PK, p_user, strftime(createdTS, '%Y-%m') AS month, postal_code AS code, p_totalprice::DECIMAL(20,4) AS cart_value
+       FROM c LEFT JOIN a ON c.p_deliveryaddress = a.address_id WHERE p_user IS NOT NULL),
+{_PLACE_ROUNDS}
+SELECT month, place, coalesce(product_ids, []) AS product_ids, cart_value
+FROM ({" UNION ALL ".join(f"SELECT * FROM p{n} WHERE place IS NOT NULL" for n in range(6))}) p LEFT JOIN b ON p.PK = b.p_order
+"""
