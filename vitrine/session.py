@@ -11,14 +11,20 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 #: Spark setting: delete a query's shuffle files as soon as it ends, not when the driver next collects garbage.
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Folders of the frames that the current step of this thread has materialised.
+_step = threading.local()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session (set on local runs if unset).
 
@@ -84,6 +90,8 @@ def materialize(df, *metrics):
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/vitrine/materialized/{uuid.uuid4().hex}"
+    if (paths := getattr(_step, "paths", None)) is not None:
+        paths.append(path)
     observation = Observation() if metrics else None
     written = df.observe(observation, *metrics) if metrics else df
     before = spark.conf.get(DROP_SHUFFLES, "false")
@@ -94,3 +102,23 @@ def materialize(df, *metrics):
         spark.conf.set(DROP_SHUFFLES, before)
     found = observation.get if observation is not None else {}
     return spark.read.schema(df.schema).parquet(path), found
+
+
+def settled(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialise what ``step`` returns, then delete the frames materialised on the way to it.
+
+    A chain of steps so keeps only its results.  Frames that ``step`` makes
+    in threads of its own stay.  Steps may be nested: what an inner one
+    returns belongs to the outer one.
+    """
+    outer, _step.paths = getattr(_step, "paths", None), []
+    try:
+        made = step()
+        inner, _step.paths = _step.paths, outer
+        result = checkpoint(made)
+        for path in inner:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    finally:
+        _step.paths = outer
+    return result
