@@ -3,6 +3,8 @@
 import random
 
 import corpus_pipeline
+from tests.test_session import stored
+from vitrine.session import checkpoint
 
 
 def test_stages_keep_clean_documents_and_one_of_each_group(spark, scratch):
@@ -17,11 +19,13 @@ def test_stages_keep_clean_documents_and_one_of_each_group(spark, scratch):
     docs.write.parquet(f"{scratch}/documents.parquet")
     docs = spark.read.parquet(f"{scratch}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:3]:
-        docs = corpus_pipeline.checkpoint(stage(spark, docs, scratch))
+        docs = checkpoint(stage(spark, docs, scratch))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"], name
     left = sorted(((r.doc_id, r.text) for r in docs.collect()), key=str)
     assert left == sorted([(r[0], r[1]) for r in [*rows, same_id, *odd[:2]]], key=str)
+    before = stored(spark)
     result = corpus_pipeline.run(spark, scratch).collect()
+    assert len(stored(spark) - before) == 1
     assert {r.doc_id for r in result} <= {r[0] for r in [*rows, *odd[:2]]}
     assert all(len(r.ids) == r.n_tokens > 0 for r in result)
 
