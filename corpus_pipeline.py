@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrine.llm import language, mixing, pieces, repeated_lines, simhash
 from vitrine.llm.rows import long_rows
 from vitrine.llm.vocabulary import model_path
-from vitrine.session import checkpoint
+from vitrine.session import settled
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -68,8 +68,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the ``documents`` under ``base``, each written and read again in the shared folder."""
-    docs = spark.read.parquet(f"{base}/documents.parquet")
-    for _, stage in STAGES[:-1]:
-        docs = checkpoint(stage(spark, docs, base))
-    return STAGES[-1][1](spark, docs, base)
+    """All stages over the ``documents`` under ``base``, each written and read again in the shared folder.
+
+    Only the result stays there; what a stage has written goes once the later ones are done.
+    """
+
+    def after(done: int) -> DataFrame:
+        if not done:
+            return spark.read.parquet(f"{base}/documents.parquet")
+        return settled(spark, lambda: STAGES[done - 1][1](spark, after(done - 1), base))
+
+    return after(len(STAGES))
