@@ -4,7 +4,9 @@ import random
 
 import pytest
 
-from vitrine.llm.mixing import mixed, plan_mix
+from pyspark.sql import functions as F
+
+from vitrine.llm.mixing import decide, drawn, mixed, plan_mix
 
 
 def documents(spark, rows):
@@ -72,5 +74,33 @@ def test_mix_repeats_whole_documents_and_reruns_agree(spark, rows):
     assert abs(sum(len((t or "").split()) for _, t, _, _ in first) / sum(len((t or "").split()) for _, t, _, _ in rows) - 1.5) < 0.1
 
 
+def test_shards_are_partitions_of_disjoint_blocks(spark, rows):
+    docs = documents(spark, rows)
+    mix = decide(docs, whole=True, words_per_shard=500, keep=("doc_id",))
+    placed = drawn(docs, mix).select("key", "pass", "shard", F.spark_partition_id().alias("part"), F.col("row.source").alias("source")).collect()
+    assert mix.shards > 64 and all(r.part == r.shard for r in placed)
+    assert len({r.shard for r in placed}) > 0.9 * mix.shards
+    homes = {}
+    for r in placed:
+        homes.setdefault((r.source, r.key, r["pass"]), set()).add(r.shard)
+    assert all(len(shards) == 1 for shards in homes.values())
+    blocks = mix.blocks.selectExpr("origin", "block", "full", "inline(passes)").collect()
+    assert len({(r.origin, r.block, r["pass"]) for r in blocks}) == len(blocks)
+    per_shard = {}
+    for r in blocks:
+        per_shard[r.shard] = per_shard.get(r.shard, 0) + 1
+    assert max(per_shard.values()) - min(per_shard.values()) <= 2
+
+
+def test_columns_named_like_inner_ones_stay(spark, rows):
+    docs = documents(spark, rows[:50]).toDF("doc_id", "text", "source", "size").withColumns(
+        {"key": F.lit("k"), "shard": F.lit("s"), "origin": F.lit("o"), "blocks": F.lit("b")}
+    )
+    found = mixed(docs, words_per_shard=500)
+    assert found.columns == docs.columns
+    assert {(r.key, r.shard, r.origin, r.blocks) for r in found.collect()} == {("k", "s", "o", "b")}
+
+
 def test_empty_table(spark):
     assert plan_mix(documents(spark, [])).collect() == []
+    assert mixed(documents(spark, [])).collect() == []

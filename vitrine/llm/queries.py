@@ -23,7 +23,7 @@ from vitrine.llm import (
     vector_duplicates,
     vocabulary,
 )
-from vitrine.llm.rows import long_rows
+from vitrine.llm.rows import WORD, long_rows
 from vitrine.session import checkpoint, shared_dir
 
 
@@ -43,9 +43,15 @@ def corpus_without_repeated_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """How many words of each document a mix of all sources by weight takes; it draws whole documents."""
-    return mixing.plan_mix(table(spark, base, "documents"), whole=True, keep=("doc_id",)).select(
-        "row.doc_id", "size", "source_size", "target", "taken", "draws"
+    """Mix all sources by weight into shards in the shared folder; list how many words of each document they hold."""
+    docs = table(spark, base, "documents")
+    plan = mixing.decide(docs, whole=True, keep=("doc_id",))
+    mix = checkpoint(mixing.drawn(docs, plan))
+    words = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0))
+    # rows that repeat a document share its key and are drawn together
+    taken = mix.groupBy("key", "pass").agg(F.max(words).alias("words")).groupBy("key").agg(F.sum("words").alias("taken"))
+    return plan.documents.drop("taken").join(taken, "key", "left").select(
+        "row.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "draws"
     )
 
 
