@@ -128,10 +128,13 @@ def decide(
             ).alias("draws"),
         )
     )
-    blocks = documents.where("passes IS NOT NULL").groupBy("origin", "block").agg(
-        F.any_value("passes").alias("passes"),
-        F.any_value("full").alias("full"),
-        F.max(F.when(F.col("last").isNotNull(), F.col("key"))).alias("upto"),
+    # written, so that its real size decides whether texts can stay in place while they are joined with it
+    blocks = checkpoint(
+        documents.where("passes IS NOT NULL").groupBy("origin", "block").agg(
+            F.any_value("passes").alias("passes"),
+            F.any_value("full").alias("full"),
+            F.max(F.when(F.col("last").isNotNull(), F.col("key"))).alias("upto"),
+        )
     )
     return Mix(documents.drop("origin", "block", "full", "last", "passes"), sources.select("origin", "blocks"), blocks, shards)
 
@@ -141,7 +144,8 @@ def drawn(
 ) -> DataFrame:
     """Draw the documents of a ``mix`` that takes them whole: ``row``, ``key``, ``pass`` and ``shard``.
 
-    Only here do texts move: once, to their shards.  Partition n is shard n.
+    Only here do texts move: to their shards, and before that to their blocks
+    if the list of blocks is too large to send around.  Partition n is shard n.
     """
     origin, key = _names(id_col, text_col, source_col, seed)
     return (

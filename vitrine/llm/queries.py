@@ -43,10 +43,10 @@ def corpus_without_repeated_runs(spark: SparkSession, base: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
-    """Mix all sources by weight into shards in the shared folder; list how many words of each document they hold."""
+    """Mix all sources by weight into shards of whole documents; list how many words of each document they hold."""
     docs = table(spark, base, "documents")
     plan = mixing.decide(docs, whole=True, keep=("doc_id",))
-    mix = checkpoint(mixing.drawn(docs, plan))
+    mix = mixing.drawn(docs, plan)
     words = F.coalesce(F.regexp_count("row.text", F.lit(WORD)), F.lit(0))
     # rows that repeat a document share its key and are drawn together
     taken = mix.groupBy("key", "pass").agg(F.max(words).alias("words")).groupBy("key").agg(F.sum("words").alias("taken"))
