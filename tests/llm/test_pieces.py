@@ -27,7 +27,9 @@ def texts():
     yield "x"
 
 
-def test_ids_equal_the_library_and_decode_to_the_text(spark, library):
+@pytest.mark.parametrize("neighbours", [2, 16])
+def test_ids_equal_the_library_and_decode_to_the_text(spark, library, monkeypatch, neighbours):
+    monkeypatch.setattr(pieces, "NEIGHBOURS", neighbours)
     rows = [(i, t, i) for i, t in enumerate([None, "", *texts(), *texts()])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids int")
     encoded = pieces.encode(docs, model_path(), chunk=300)
@@ -50,5 +52,17 @@ def test_chunks_cut_inside_words(library, monkeypatch):
             assert ids == library.encode(text)
 
 
+def test_matrices_combine_in_any_grouping(library, monkeypatch):
+    monkeypatch.setattr(pieces, "SLACK", 0)
+    coder = pieces.Coder.load(model_path())
+    for text in texts():
+        matrices = [coder.matrix(*part[1:]) for part in coder.chunks(text, 100)]
+        at_once = coder.combined(matrices)
+        one_by_one = matrices[0]
+        for matrix in matrices[1:]:
+            one_by_one = coder.combined([one_by_one, matrix])
+        assert sorted(at_once) == sorted(one_by_one) and len({(a, b) for a, _, b, _ in at_once}) == len(at_once)
+
+
 def test_empty_table(spark):
     assert pieces.encode(spark.createDataFrame([], "text string"), model_path()).collect() == []

@@ -6,9 +6,10 @@ cut anywhere.  Each chunk yields a matrix over its border states: from the
 place where its first piece may begin to the place where the first piece of
 the next chunk may, with the pieces that meet there.  An entry weighs 0 if the
 pieces fit and minus infinity (it is left out) if not, and matrices combine by
-maximum and sum.  One task per text goes through them from left to right.  Only
-one path through all of them remains; it fixes both ends of every chunk, which
-are then encoded on their own.
+maximum and sum, in any grouping.  A parallel scan combines those of neighbouring
+chunks, then those of neighbouring groups, until one is left for each text.  On the
+way back every group's two ends fix those of its members: only one path joins
+them.  The chunks are then encoded on their own.
 """
 
 from __future__ import annotations
@@ -26,12 +27,14 @@ from pyspark.sql import functions as F
 
 from vitrine.llm.rows import packed
 from vitrine.llm.vocabulary import SPACE, read_model
-from vitrine.session import checkpoint
+from vitrine.session import checkpoint, materialize
 
 #: Texts with more characters than this are encoded in chunks of this length.
 CHUNK = 1 << 15
 #: How far a chunk's end may move to meet the start of a word.
 SLACK = 1 << 10
+#: Neighbouring matrices that one step of the scan combines.
+NEIGHBOURS = 16
 #: Units of text whose ids a task remembers.
 KEPT = 200_000
 BYTE = re.compile("<0x(..)>")
@@ -83,12 +86,13 @@ def _encode_long(texts: DataFrame, coder, chunk: int) -> DataFrame:
                 entries = coder.value.matrix(row.body, row.beyond, row.fixed)
                 yield pd.DataFrame(entries, columns=["enter", "first", "leave", "last"]).assign(key=row.key, nth=row.nth)
 
-    def path(rows: pd.DataFrame) -> pd.DataFrame:
-        chunks: list[list] = [[] for _ in range(rows["nth"].max() + 1)]
-        for row in rows.itertuples():
-            chunks[row.nth].append((row.enter, row.first, row.leave, row.last))
-        ends = coder.value.path(chunks)
-        return pd.DataFrame({"key": rows["key"].iloc[0], "nth": range(len(ends)), "enter": [a for a, _ in ends], "leave": [b for _, b in ends]})
+    def combine(rows: pd.DataFrame) -> pd.DataFrame:
+        entries = coder.value.combined(_by_place(rows))
+        return pd.DataFrame(entries, columns=["enter", "first", "leave", "last"]).assign(key=rows["key"].iat[0], nth=rows["parent"].iat[0])
+
+    def descend(rows: pd.DataFrame) -> pd.DataFrame:
+        ends = coder.value.path(_by_place(rows), int(rows["start"].iat[0]), int(rows["end"].iat[0]))
+        return pd.DataFrame(ends, columns=["enter", "leave"]).assign(key=rows["key"].iat[0], nth=range(rows["nth"].min(), rows["nth"].max() + 1))
 
     def backtrace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -100,11 +104,17 @@ def _encode_long(texts: DataFrame, coder, chunk: int) -> DataFrame:
 
     chunks = checkpoint(texts.select("key", "text").mapInPandas(cut, "key long, nth int, body string, beyond string, fixed boolean"))
     spread = chunks.repartition("key", "nth")
-    ends = (
-        spread.mapInPandas(matrices, "key long, nth int, enter int, first string, leave int, last string")
-        .groupBy("key")
-        .applyInPandas(path, "key long, nth int, enter int, leave int")
-    )
+    entry = "key long, nth int, enter int, first string, leave int, last string"
+    parent = F.floor(F.col("nth") / NEIGHBOURS).cast("int")
+    level, size = materialize(spread.mapInPandas(matrices, entry), F.max("nth").alias("last"))
+    levels = []
+    while size["last"]:
+        levels.append(level.withColumn("parent", parent))
+        level, size = materialize(levels[-1].groupBy("key", "parent").applyInPandas(combine, entry), F.max("nth").alias("last"))
+    ends = level.select("key", "nth", F.lit(0).alias("enter"), F.lit(0).alias("leave")).distinct()
+    for level in reversed(levels):
+        above = ends.select("key", F.col("nth").alias("parent"), F.col("enter").alias("start"), F.col("leave").alias("end"))
+        ends = level.join(above, ["key", "parent"]).groupBy("key", "parent").applyInPandas(descend, "key long, nth int, enter int, leave int")
     return (
         spread.join(ends, ["key", "nth"])
         .mapInPandas(backtrace, "key long, nth int, ids array<int>")
@@ -113,6 +123,14 @@ def _encode_long(texts: DataFrame, coder, chunk: int) -> DataFrame:
     )
 
 
+def _by_place(rows: pd.DataFrame) -> list[list[tuple[int, str, int, str]]]:
+    """The matrices of neighbours, in the order of the text."""
+    return [
+        list(entries[["enter", "first", "leave", "last"]].itertuples(index=False, name=None))
+        for _, entries in rows.groupby("nth", sort=True)
+    ]
+
+
 class Coder:
     """A byte-pair model that encodes text as it stands, without the space that the library puts in front."""
 
@@ -202,9 +220,24 @@ class Coder:
             back *= 4
         return self.cut(text)
 
-    def path(self, chunks: list[list[tuple[int, str, int, str]]]) -> list[tuple[int, int]]:
-        """The (enter, leave) of each chunk on the one path through all matrices."""
-        reached: list[dict[tuple[int, str], tuple]] = [{(0, ""): ()}]
+    def combined(self, matrices: list[list[tuple[int, str, int, str]]]) -> list[tuple[int, str, int, str]]:
+        """One matrix for a run of neighbours, each half combined first."""
+        if len(matrices) == 1:
+            return matrices[0]
+        middle = len(matrices) // 2
+        after: dict[int, list] = {}
+        for enter, *rest in self.combined(matrices[middle:]):
+            after.setdefault(enter, []).append(rest)
+        return [
+            (enter, first, leave, last)
+            for enter, first, border, left in self.combined(matrices[:middle])
+            for right, leave, last in after.get(border, [])
+            if not left or not right or self.fits(left, right)
+        ]
+
+    def path(self, chunks: list[list[tuple[int, str, int, str]]], start: int = 0, end: int = 0) -> list[tuple[int, int]]:
+        """The (enter, leave) of each chunk on the one path through all matrices that has the given ends."""
+        reached: list[dict[tuple[int, str], tuple]] = [{(start, ""): ()}]
         for entries in chunks:
             now = {}
             for enter, first, leave, last in entries:
@@ -212,7 +245,7 @@ class Coder:
                     if at == enter and (not before or not first or self.fits(before, first)):
                         now[leave, last] = (enter, (at, before))
             reached.append(now)
-        state = next(state for state in reached[-1] if state[0] == 0)
+        state = next(state for state in reached[-1] if state[0] == end)
         ends = []
         for states in reached[:0:-1]:
             enter, before = states[state]
