@@ -1,6 +1,7 @@
 """The stages together on a few made-up documents with nulls and repeats."""
 
 import random
+from collections import Counter
 
 import corpus_pipeline
 from tests.test_session import stored
@@ -33,3 +34,19 @@ def test_stages_keep_clean_documents_and_one_of_each_group(spark, scratch):
 def test_empty_corpus(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).collect() == []
+
+
+def test_last_stages_on_odd_rows(spark):
+    """Made-up rows: nulls, an empty text, a repeated row and columns named like inner ones."""
+    rows = [(1, None, "a"), (2, "", "a"), (3, "one two", None), (3, "one two", None), (None, "three", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").selectExpr(
+        "*", "'en' AS lang", "7 AS ids", "8 AS key", "9 AS row"
+    )
+    drawn = corpus_pipeline.mixed_sources(spark, docs, "")
+    assert drawn.columns == docs.columns
+    counts = Counter((r.doc_id, r.text, r.source) for r in drawn.collect())
+    assert counts and all(n <= 2 * rows.count(row) for row, n in counts.items())
+    found = corpus_pipeline.encoded(spark, docs, "").collect()
+    assert len(found) == len(rows)
+    tokens = {r.doc_id: r.n_tokens for r in found}
+    assert tokens[1] is None and tokens[2] == 0 and tokens[3] > 0 and tokens[None] > 0
