@@ -46,12 +46,16 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Mix the sources to their weights; documents of scarce sources come twice."""
+    """Mix the sources to their weights; a document comes up to twice, or not at all.
+
+    Rows without a source are a source of their own.  Null and empty texts
+    count no words, and rows that repeat a document are drawn together.
+    """
     return mixing.mixed(docs)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Encode the texts; ``n_tokens`` counts the ids."""
+    """Encode the texts, each row on its own; ``n_tokens`` counts the ids: none for empty texts, null for null ones."""
     long_rows(spark)
     return pieces.encode(docs, model_path()).select(
         "row.doc_id", "row.source", "row.lang", F.size("ids").alias("n_tokens"), "ids"
