@@ -164,3 +164,12 @@ def test_recommendations_do_not_depend_on_how_work_is_split(spark, tables_dir, w
     c, e = cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries")
     default = sorted(tuple(r) for r in insights.recommendations(c, e).collect())
     assert default and default == sorted(tuple(r) for r in insights.recommendations(c, e, work_per_key=work_per_key).collect())
+
+
+@pytest.mark.parametrize("list_length, work_per_pass", [(1, 1 << 28), (3, 50), (40, 1)])
+def test_recommendations_are_exact_however_short_the_first_lists(spark, tables_dir, list_length, work_per_pass):
+    base = tables_dir("sf0.001")
+    c, e = cleaned(spark, base, "carts"), cleaned(spark, base, "cart_entries")
+    default = sorted(tuple(r) for r in insights.recommendations(c, e).collect())
+    short = insights.recommendations(c, e, list_length=list_length, work_per_pass=work_per_pass)
+    assert default and default == sorted(tuple(r) for r in short.collect())
