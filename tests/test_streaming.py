@@ -152,6 +152,18 @@ def test_cart_visits_are_corrected_by_late_lines(spark, tables_dir, scratch):
     assert_same_rows(got, want, "cart visits")
 
 
+def test_cart_visits_are_logged_once_and_need_no_state_per_cart(spark, tables_dir, scratch):
+    base = tables_dir("sf0.001")
+    paths = split_files(base, "cart_entries", f"{scratch}/parts", 1)
+    landing, store, ckpt = f"{scratch}/landing", f"{scratch}/store", f"{scratch}/ckpt"
+    arrive(paths * 2, landing, "cart_entries", ["000", "resent"])
+    got = cart_visits_from_stream(spark, jobs.table_stream(spark, landing, "cart_entries", max_files=1), store, ckpt)
+    assert_same_rows(got.collect(), duck(base).execute(CART_REMINDERS_STREAM_SQL).fetchall(), "cart visits")
+    assert not os.path.exists(f"{ckpt}/state")
+    logged = spark.read.parquet(f"{store}/visits")
+    assert logged.count() == logged.select("cart_id").distinct().count() > 0
+
+
 def test_visits_join_only_below_the_quiet_time():
     spans = [(50, 50, frozenset("c")), (0, 10, frozenset("a")), (20, 20, frozenset("b"))]
     assert merged_visits(spans, 10) == [(0, 10, {"a"}), (20, 20, {"b"}), (50, 50, {"c"})]

@@ -1,29 +1,26 @@
 """Visits to a cart, kept from a stream of its lines, to remind users once a cart has gone quiet.
 
-Spark's state store keeps the visits of every cart.  A late line may start an
-earlier visit, extend one or join two; the cart's visits are then reported
-again and replace those reported before.
+A log keeps the visits of every cart.  A late line may start an earlier visit,
+extend one or join two; the cart's visits are then reported again and replace
+those reported before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from vitrine.streaming.jobs import run_stream
 from vitrine.streaming.keyed_log import KeyedLog
 
-VISITS = "firsts array<bigint>, lasts array<bigint>"
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+VISITS = "firsts array<timestamp_ntz>, lasts array<timestamp_ntz>, lines array<array<bigint>>"
 
 
-def merged_visits(spans: list[tuple[int, int, frozenset]], quiet: int) -> list[tuple[int, int, frozenset]]:
+def merged_visits[T: (int, datetime)](spans: list[tuple[T, T, frozenset]], quiet: int | timedelta) -> list[tuple[T, T, frozenset]]:
     """Join spans ``(first, last, lines)`` that lie less than ``quiet`` apart, in order of time."""
-    visits: list[tuple[int, int, frozenset]] = []
+    visits: list[tuple[T, T, frozenset]] = []
     for first, last, lines in sorted(spans, key=lambda span: span[:2]):
         if visits and first - visits[-1][1] < quiet:
             start, end, before = visits.pop()
@@ -49,40 +46,37 @@ def cart_visits_from_stream(
     key, a cart or either timestamp are ignored.  Lines may arrive in any
     order, however late, and repeatedly.
     """
-    quiet = quiet_hours * 3_600_000_000
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = [(a, b, frozenset(c)) for a, b, c in zip(*state.get)] if state.exists else []
-        fresh = {
-            (at, at, frozenset([line]))
-            for rows in batches
-            for at, line in zip(rows["at"].astype("datetime64[us]").astype("int64").tolist(), rows["line"].tolist())
-        }
-        visits = merged_visits([*known, *fresh], quiet)
+    quiet = timedelta(hours=quiet_hours)
+
+    @F.udf(f"struct<{VISITS}>")
+    def merge(firsts, lasts, lines, times, keys):
+        known = list(zip(firsts or [], lasts or [], map(frozenset, lines or [])))
+        fresh = [(at, at, frozenset([line])) for at, line in zip(times, keys)]
+        visits = merged_visits(known + fresh, quiet)
         if visits != known:
-            firsts, lasts, keys = ([visit[i] for visit in visits] for i in range(3))
-            state.update((firsts, lasts, [sorted(x) for x in keys]))
-            yield pd.DataFrame({"cart_id": [key[0]], "firsts": [firsts], "lasts": [lasts], "counts": [[len(x) for x in keys]]})
+            return [x[0] for x in visits], [x[1] for x in visits], [sorted(x[2]) for x in visits]
+        return None
+
+    merge = merge.asNondeterministic()  # or the test for changed visits would call it a second time
 
-    schema = f"cart_id bigint, {VISITS}, counts array<bigint>"
-    log = KeyedLog(f"{store}/visits", spark.createDataFrame([], schema).schema, "cart_id")
+    log = KeyedLog(f"{store}/visits", spark.createDataFrame([], f"cart_id bigint, {VISITS}, counts array<int>").schema, "cart_id")
 
     def report(batch: DataFrame, batch_id: int) -> None:
-        log.write(batch, batch_id)
+        fresh = batch.groupBy("cart_id").agg(F.collect_set(F.struct("at", "line")).alias("fresh"))
+        visits = fresh.join(log.latest(spark, before_batch=batch_id), "cart_id", "left").select(
+            "cart_id", merge("firsts", "lasts", "lines", "fresh.at", "fresh.line").alias("visits")
+        ).where("visits IS NOT NULL")
+        log.write(visits.select("cart_id", "visits.*", F.transform("visits.lines", F.size).alias("counts")), batch_id)
         log.maybe_compact(spark, batch_id, compact_every)
 
-    changed = (
-        lines.where("PK IS NOT NULL AND createdTS IS NOT NULL AND modifiedTS IS NOT NULL AND p_order IS NOT NULL")
-        .select(F.col("p_order").alias("cart_id"), F.col("PK").alias("line"), F.col("modifiedTS").alias("at"))
-        .groupBy("cart_id")
-        .applyInPandasWithState(update, schema, f"{VISITS}, lines array<array<bigint>>", "update", GroupStateTimeout.NoTimeout)
-    )
-    run_stream(changed.writeStream.outputMode("update").foreachBatch(report).option("checkpointLocation", checkpoint), continuous)
-    time = lambda micros: F.expr(f"{EPOCH} + make_dt_interval(0, 0, 0, CAST({micros} AS DECIMAL(24, 6)) / 1000000)")
+    activities = lines.where(
+        "PK IS NOT NULL AND createdTS IS NOT NULL AND modifiedTS IS NOT NULL AND p_order IS NOT NULL"
+    ).select(F.col("p_order").alias("cart_id"), F.col("PK").alias("line"), F.col("modifiedTS").alias("at"))
+    run_stream(activities.writeStream.foreachBatch(report).option("checkpointLocation", checkpoint), continuous)
     return log.latest(spark).select("cart_id", F.inline(F.arrays_zip("firsts", "lasts", "counts"))).select(
         "cart_id",
-        time("firsts").alias("started_at"),
-        time("lasts").alias("last_activity_at"),
-        F.col("counts").alias("n_lines"),
-        time(f"(lasts + {quiet})").alias("remind_at"),
+        F.col("firsts").alias("started_at"),
+        F.col("lasts").alias("last_activity_at"),
+        F.col("counts").cast("bigint").alias("n_lines"),
+        (F.col("lasts") + F.make_dt_interval(hours=F.lit(quiet_hours))).alias("remind_at"),
     )
